@@ -34,6 +34,7 @@ from ..sources.readers import Sources, read_table, table_exists
 from ..sources.sinks import replay_pending, upsert_partitioned, write_partitioned
 from .common import extraction_as_of, open_sources
 from .dimensions import CALENDAR_END, CALENDAR_START, dim_listing_events_frame
+from .listings import LISTING_PRIMARY_TAXON_SQL, PRODUCT_ROLLUPS_SQL
 
 FACT_COLUMNS = [
     "listing_id", "product_nk", "variant_nk", "store_nk", "vendor_nk", "website_nk", "taxon_nk",
@@ -271,35 +272,6 @@ def daily_listing_event_counts(spark: SparkSession, source_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-PRODUCT_ROLLUPS_SQL = """
-WITH lv AS (
-  SELECT id AS vid, product_id FROM variants
-  WHERE deleted_at IS NULL AND product_id IS NOT NULL
-), st AS (
-  SELECT variant_id, sum(count_on_hand) AS units, min(stock_location_id) AS loc
-  FROM stock_items WHERE deleted_at IS NULL GROUP BY variant_id
-), pr AS (
-  SELECT variant_id, min(id) AS first_id FROM prices GROUP BY variant_id
-), roll AS (
-  SELECT lv.product_id, min(lv.vid) AS variant_nk, sum(st.units) AS units,
-         min(st.loc) AS stock_location_nk, min(pr.first_id) AS first_price_id
-  FROM lv LEFT JOIN st ON st.variant_id = lv.vid LEFT JOIN pr ON pr.variant_id = lv.vid
-  GROUP BY lv.product_id
-)
-SELECT r.product_id, r.variant_nk, CAST(coalesce(r.units, 0) AS BIGINT) AS stock_quantity,
-       r.stock_location_nk, CAST(coalesce(p.amount, 0) AS DECIMAL(38,9)) AS price, p.currency
-FROM roll r LEFT JOIN prices p ON p.id = r.first_price_id
-"""
-
-LISTING_PRIMARY_TAXON_SQL = """
-SELECT listing_id, taxon_nk FROM (
-  SELECT lt.listing_id, t.id AS taxon_nk,
-         row_number() OVER (PARTITION BY lt.listing_id
-                            ORDER BY t.parent_id DESC NULLS LAST, t.id ASC) AS rn
-  FROM listings_taxons lt JOIN taxons t ON t.id = lt.taxon_id
-) WHERE rn = 1
-"""
-
 FCT_LISTING_FIRST_LOAD_SQL = f"""
 WITH rollups AS ({PRODUCT_ROLLUPS_SQL}),
 primary_taxon AS ({LISTING_PRIMARY_TAXON_SQL}),
