@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,19 +71,21 @@ def whole_seconds_between(start, end) -> Column:
     return F.floor(micros / F.lit(1_000_000)).cast("long")
 
 
-def _fold_name(text: str | None) -> str | None:
-    if text is None:
-        return None
-    norm = unicodedata.normalize("NFKC", text)
-    norm = " ".join(norm.split())
-    return norm.casefold()
-
-
-@F.pandas_udf(T.StringType())
-def name_key(names: pd.Series) -> pd.Series:
+def name_key(col) -> Column:
     """Unicode NFKC, trimmed, inner white space collapsed, full case folding.
 
     Full case folding (e.g. German sharp s to ``ss``) has no JVM built-in, so
-    this small helper runs vectorised over Arrow batches.
+    this small helper runs vectorised over Arrow batches. The function is
+    nested so it ships to executors by value, without the package installed.
     """
-    return names.map(_fold_name)
+    def fold(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(text):
+            if text is None:
+                return None
+            return " ".join(ud.normalize("NFKC", text).split()).casefold()
+
+        return names.map(one)
+
+    return F.pandas_udf(fold, T.StringType())(_col(col))

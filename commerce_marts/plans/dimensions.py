@@ -183,10 +183,10 @@ def dim_dates_frame(spark: SparkSession, as_of: dt.datetime, start: str = CALEND
 
 def dim_listing_events_frame(spark: SparkSession) -> DataFrame:
     """Every event type paired with every action (36 rows), keyed by ``type:action``."""
-    types = spark.createDataFrame([(t,) for t in EVENT_TYPES], "event_type string")
-    actions = spark.createDataFrame([(a,) for a in EVENT_ACTIONS], "action string")
+    pairs = spark.createDataFrame([(t, a) for t in EVENT_TYPES for a in EVENT_ACTIONS],
+                                  "event_type string, action string")
     label = concat_label(F.col("event_type"), F.lit(":"), F.col("action"))
-    return types.crossJoin(actions).select(
+    return pairs.select(
         fingerprint_key(label).alias("id"), fingerprint_key(label).alias("event_id"),
         "event_type", "action", F.lit(None).cast("string").alias("comment"))
 

@@ -70,12 +70,17 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> Dat
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists and holds at least one data file or partition."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         return False
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
 
 
 def seed_load(spark: SparkSession, path: str, schema: T.StructType,
