@@ -218,8 +218,11 @@ def check_dimension_keys_unique(spark: SparkSession, source_dir: str) -> DataFra
     return _union([check_unique(frames[t], t, cols) for t, cols in UNIQUE_KEYS.items()])
 
 
-def declared_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """Run every declared test on the given tables: one row per test with its failure count."""
+def declared_checks(tables: dict[str, DataFrame]) -> DataFrame | None:
+    """Run every declared test on the given tables: one row per test with its failure count.
+
+    Returns None when none of the tables declares a test.
+    """
     rows = []
     for table, cols in NOT_NULL_KEYS.items():
         if table in tables:
@@ -241,6 +244,8 @@ def declared_checks(tables: dict[str, DataFrame]) -> DataFrame:
                 F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures"))
             rows.append(bad.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                                    F.lit("accepted_values").alias("test"), "failures"))
+    if not rows:
+        return None
     out = _union(rows)
     return out.select("table_name", "column_name", "test",
                       F.col("failures").cast("long").alias("failures"),
