@@ -101,10 +101,13 @@ def _merge_staged(spark: SparkSession, stage: str, target: str, keys: list[str],
         current = read_table(spark, target).where(_day_filter(day, days))
         kept = current.join(staged.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(staged, allowMissingColumns=True)
+        # The merged rows are staged too: the target's partitions cannot be
+        # read by the job that overwrites them.
+        clustered(merged, cluster_by, day).write.mode("overwrite").parquet(f"{stage}/merged")
+        final = read_table(spark, f"{stage}/merged")
     else:
-        merged = staged
-    clustered(merged, cluster_by, day).write.mode("overwrite").parquet(f"{stage}/merged")
-    final = read_table(spark, f"{stage}/merged")
+        # Nothing stored yet: the staged batch is the whole new table.
+        final = clustered(staged, cluster_by, day)
     (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day).parquet(target))
     info = {"rows": staged.count(), "days": len(days)}
