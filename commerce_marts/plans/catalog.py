@@ -17,8 +17,8 @@ from ..session import new_work_dir
 from ..sources.readers import read_table
 from ..sources.sinks import upsert_partitioned
 from .common import open_sources
-from .dimensions import dim_taxons_frame
-from .listings import current_listings
+from .dimensions import DIM_TAXONS_SQL, dim_taxons_frame
+from .listings import CURRENT_LISTINGS_SQL, LISTING_PRIMARY_TAXON_SQL, current_listings
 
 
 def live_current_products(products: DataFrame) -> DataFrame:
@@ -280,3 +280,26 @@ SELECT o.id AS order_id, o.number AS order_number, o.store_id, o.vendor_id,
        p.id AS product_id, p.name AS product_name, o.created_at
 FROM o JOIN p ON p.store_id = o.store_id AND p.vendor_id = o.vendor_id
 """
+
+CATEGORY_STOCK_ROLLUP_SQL = f"""
+WITH cur AS ({CURRENT_LISTINGS_SQL}),
+pt AS ({LISTING_PRIMARY_TAXON_SQL}),
+dt AS ({DIM_TAXONS_SQL}),
+base AS (
+  SELECT d.cat_level_1_id, c.listing_id, c.product_id
+  FROM cur c JOIN pt ON pt.listing_id = c.listing_id
+  JOIN dt d ON d.taxon_id = pt.taxon_nk
+  WHERE coalesce(c.approved AND c.published, false)
+), roll AS ({_ROLLUPS_SQL}),
+units AS (
+  SELECT b.cat_level_1_id, CAST(coalesce(sum(r.stock_quantity), 0) AS BIGINT) AS units
+  FROM (SELECT DISTINCT cat_level_1_id, product_id FROM base WHERE product_id IS NOT NULL) b
+  LEFT JOIN roll r ON r.product_id = b.product_id GROUP BY 1
+)
+SELECT b.cat_level_1_id, any_value(t.cat_level_1) AS top_category,
+       count(*) AS active_listings, count(DISTINCT b.product_id) AS products,
+       coalesce(any_value(u.units), 0) AS units
+FROM base b LEFT JOIN dt t ON t.taxon_id = b.cat_level_1_id
+LEFT JOIN units u ON u.cat_level_1_id = b.cat_level_1_id
+GROUP BY b.cat_level_1_id
+"""

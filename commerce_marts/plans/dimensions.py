@@ -408,3 +408,37 @@ SELECT md5(CAST(t.id AS VARCHAR)) AS taxon_sk, t.id AS taxon_nk, t.id AS taxon_i
        NOT EXISTS (SELECT 1 FROM taxons c WHERE c.parent_id = t.id) AS is_leaf
 FROM taxons t JOIN flat f USING (id)
 """
+
+DIM_LISTING_EVENTS_SQL = """
+WITH t(event_type) AS (VALUES ('listing'), ('order'), ('price'), ('price-sales'), ('stock'),
+                              ('erp_stock')),
+a(action) AS (VALUES ('create'), ('update-inc'), ('update-dec'), ('delete'), ('published'),
+                     ('unpublished')),
+p AS (SELECT event_type, action FROM t, a)
+SELECT CAST(('0x' || substr(md5(event_type || ':' || action), 1, 15)) AS BIGINT) AS id,
+       CAST(('0x' || substr(md5(event_type || ':' || action), 1, 15)) AS BIGINT) AS event_id,
+       event_type, action, CAST(NULL AS VARCHAR) AS comment
+FROM p
+"""
+
+DIM_DATES_SQL = """
+WITH d AS (
+  SELECT CAST(g AS DATE) AS date_actual
+  FROM generate_series(DATE '2020-01-01', DATE '2030-12-30', INTERVAL 1 DAY) t(g)
+), stamp AS (SELECT max(_airbyte_extracted_at) AS t FROM listings)
+SELECT md5(strftime(date_actual, '%Y-%m-%d') || ' 00:00:00') AS date_sk,
+       CAST(strftime(date_actual, '%Y%m%d') AS BIGINT) AS date_nk, date_actual,
+       CAST(year(date_actual) AS BIGINT) AS year_actual,
+       CAST(quarter(date_actual) AS BIGINT) AS quarter_actual,
+       CAST(month(date_actual) AS BIGINT) AS month_actual,
+       CAST(strftime(date_actual, '%U') AS BIGINT) AS week_actual,
+       CAST(dayofweek(date_actual) + 1 AS BIGINT) AS day_of_week,
+       CAST(dayofyear(date_actual) AS BIGINT) AS day_of_year,
+       strftime(date_actual, '%B') AS month_name, strftime(date_actual, '%A') AS day_name,
+       CAST(year(date_actual) AS VARCHAR) || '-Q' || CAST(quarter(date_actual) AS VARCHAR)
+         AS quarter_name,
+       dayofweek(date_actual) IN (0, 6) AS is_weekend,
+       dayofweek(date_actual) BETWEEN 1 AND 5 AS is_weekday,
+       (SELECT t FROM stamp) AS dw_created_at, (SELECT t FROM stamp) AS dw_updated_at
+FROM d
+"""

@@ -24,7 +24,11 @@ from .dimensions import (CALENDAR_END, CALENDAR_START, dim_dates_frame,
                          dim_listing_events_frame, dim_product_frame, dim_stock_locations_frame,
                          dim_stores_frame, dim_taxons_frame, dim_variants_frame,
                          dim_vendor_frame, dim_vendors_frame, dim_websites_frame)
-from .listing_fact import build_cycles, with_surrogate_keys
+from .listing_fact import (CHECK_FACT_GRAIN_UNIQUE_SQL, CHECK_FACT_NOT_NULL_SQL,
+                           FCT_LISTING_FIRST_LOAD_SQL, build_cycles, with_surrogate_keys)
+from .dimensions import (DIM_DATES_SQL, DIM_LISTING_EVENTS_SQL, DIM_PRODUCT_SQL, DIM_STORES_SQL,
+                         DIM_TAXONS_SQL, DIM_VARIANTS_SQL, DIM_VENDOR_SQL, DIM_VENDORS_SQL,
+                         DIM_WEBSITES_SQL, DIM_STOCK_LOCATIONS_SQL)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -359,3 +363,111 @@ def orphan_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
                     "orphan_values"))
     out = _union(parts)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CHECK_NEGATIVE_STOCK_SQL = """
+SELECT * FROM stock_items
+WHERE deleted_at IS NULL AND count_on_hand < 0 AND NOT coalesce(backorderable, false)
+"""
+
+CHECK_DAILY_VOLUME_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY) t(d)
+), counts AS (
+  SELECT CAST(updated_at AS DATE) AS day, count(*) AS n FROM listings
+  WHERE updated_at IS NOT NULL GROUP BY 1
+)
+SELECT days.day, coalesce(n, 0) AS row_count,
+       CASE WHEN coalesce(n, 0) < 1 THEN 'low' ELSE 'high' END AS status
+FROM days LEFT JOIN counts USING (day)
+WHERE coalesce(n, 0) < 1 OR coalesce(n, 0) > 1000000000
+"""
+
+CHECK_SOURCE_FRESHNESS_SQL = """
+WITH m AS (
+  SELECT 'listings' AS table_name, '_airbyte_extracted_at' AS loaded_at_field,
+         max(_airbyte_extracted_at) AS max_loaded_at FROM listings
+  UNION ALL SELECT 'products', '_airbyte_extracted_at', max(_airbyte_extracted_at) FROM products
+  UNION ALL SELECT 'variants', '_airbyte_extracted_at', max(_airbyte_extracted_at) FROM variants
+  UNION ALL SELECT 'stock_items', 'updated_at', max(updated_at) FROM stock_items
+  UNION ALL SELECT 'prices', 'updated_at', max(updated_at) FROM prices
+  UNION ALL SELECT 'taxons', 'updated_at', max(updated_at) FROM taxons
+  UNION ALL SELECT 'shop_orders', '_airbyte_extracted_at', max(_airbyte_extracted_at)
+            FROM shop_orders
+  UNION ALL SELECT 'merchants', 'updated_at', max(updated_at) FROM merchants
+  UNION ALL SELECT 'stock_locations', 'updated_at', max(updated_at) FROM stock_locations
+  UNION ALL SELECT 'websites', 'updated_at', max(updated_at) FROM websites
+), a AS (
+  SELECT *, CAST(floor((epoch_us((SELECT max(_airbyte_extracted_at) FROM listings))
+                        - epoch_us(max_loaded_at)) / 1000000) AS BIGINT) AS age_seconds
+  FROM m
+)
+SELECT *, CASE WHEN age_seconds > 604800 THEN 'error' WHEN age_seconds > 86400 THEN 'warn'
+               ELSE 'pass' END AS status
+FROM a
+"""
+
+
+def _orphan_sql(table: str, col: str, target: str) -> str:
+    exempt = f" AND s.{col} <> 0" if (table, col) == ("taxons", "parent_id") else ""
+    return f"""
+SELECT '{table}.{col}' AS source_column, '{target}' AS target_table,
+       count(*) AS non_null_rows,
+       count(*) FILTER (WHERE t.id IS NULL{exempt}) AS orphan_rows,
+       count(DISTINCT s.{col}) FILTER (WHERE t.id IS NULL{exempt}) AS orphan_values
+FROM {table} s LEFT JOIN (SELECT DISTINCT id FROM {target}) t ON t.id = s.{col}
+WHERE s.{col} IS NOT NULL
+"""
+
+
+ORPHAN_REFERENCE_REPORT_SQL = "\nUNION ALL\n".join(_orphan_sql(*r) for r in REFERENCES)
+
+
+def _relationship_sql(fk: str, dim: str, keys: str) -> str:
+    return f"""
+SELECT '{fk}' AS fk_column, '{dim}' AS dimension,
+       count(*) FILTER (WHERE {fk} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE {fk} IS NOT NULL AND {fk} NOT IN ({keys})) AS orphan_rows,
+       count(*) FILTER (WHERE {fk} IS NOT NULL AND {fk} NOT IN ({keys})) = 0 AS passed
+FROM fact
+"""
+
+
+CHECK_FACT_RELATIONSHIPS_SQL = f"""
+WITH fact AS ({FCT_LISTING_FIRST_LOAD_SQL})
+""" + "\nUNION ALL\n".join(_relationship_sql(fk, dim, keys) for fk, dim, keys in [
+    ("product_nk", "dim_product", "SELECT id FROM products"),
+    ("variant_nk", "dim_variants", "SELECT id FROM variants"),
+    ("store_nk", "dim_stores", "SELECT store_id FROM shop_orders WHERE store_id IS NOT NULL "
+                               "UNION SELECT store_id FROM products WHERE store_id IS NOT NULL"),
+    ("vendor_nk", "dim_vendors", "SELECT id FROM merchants"),
+    ("website_nk", "dim_websites", "SELECT id FROM websites"),
+    ("created_date_nk", "dim_dates",
+     "SELECT CAST(strftime(CAST(g AS DATE), '%Y%m%d') AS BIGINT) FROM generate_series("
+     "DATE '2020-01-01', DATE '2030-12-30', INTERVAL 1 DAY) t(g)"),
+    ("stock_location_nk", "dim_stock_locations", "SELECT id FROM stock_locations"),
+    ("taxon_nk", "dim_taxons", "SELECT id FROM taxons"),
+])
+
+
+def _unique_sql(table: str, sql: str, col: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value,
+       count(*) AS occurrences
+FROM ({sql}) WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1
+"""
+
+
+_DIM_SQL = {
+    "dim_product": DIM_PRODUCT_SQL, "dim_variants": DIM_VARIANTS_SQL,
+    "dim_taxons": DIM_TAXONS_SQL, "dim_stores": DIM_STORES_SQL, "dim_vendor": DIM_VENDOR_SQL,
+    "dim_vendors": DIM_VENDORS_SQL, "dim_websites": DIM_WEBSITES_SQL,
+    "dim_stock_locations": DIM_STOCK_LOCATIONS_SQL, "dim_dates": DIM_DATES_SQL,
+    "dim_listing_events": DIM_LISTING_EVENTS_SQL,
+}
+
+CHECK_DIMENSION_KEYS_UNIQUE_SQL = "\nUNION ALL\n".join(
+    _unique_sql(t, _DIM_SQL[t], c) for t, cols in UNIQUE_KEYS.items() for c in cols)
