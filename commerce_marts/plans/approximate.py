@@ -3,7 +3,7 @@
 Each uses a mergeable sketch computed per partition and merged after the
 shuffle, so the cost is one pass over the data and a shuffle of small sketches:
 
-* distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``);
+* distinct counts use a bottom-k (KMV) sketch of 64-bit hashes, exact for small groups;
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``), which
   returns values present in the data;
 * heavy hitters use a Misra-Gries summary per partition (vectorised with
@@ -25,20 +25,56 @@ from ..functions.columns import month_start, trim_upper
 from ..functions.dates import date_spine
 from .common import open_sources
 
-# Relative standard deviation of the HyperLogLog++ sketch (2^14 registers).
-DISTINCT_RSD = 0.01
+# Hashes kept per group by the distinct-count sketch (exact below this many).
+DISTINCT_SKETCH_SIZE = 2048
 # Rank accuracy of the quantile sketch: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Counters kept per partition by the heavy-hitter summary.
 HEAVY_HITTER_CAPACITY = 2_000
 
 
+def distinct_estimate(df: DataFrame, keys: list, value: str, k: int = DISTINCT_SKETCH_SIZE
+                      ) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per group: a bottom-k (KMV) sketch.
+
+    Values are hashed to 64 bits and each group keeps its ``k`` smallest
+    distinct hashes. ``dense_rank() <= k`` is planned as a partial group limit
+    before the shuffle, so no group ever moves more than ``k`` hashes per input
+    partition, however large it is. A group with fewer than ``k`` distinct
+    hashes is counted exactly; otherwise the estimate is ``(k - 1) / u_k``,
+    where ``u_k`` is the k-th smallest hash scaled to [0, 1) (relative
+    standard error about ``1 / sqrt(k - 2)``).
+    """
+    names = [f"_g{i}" for i in range(len(keys))]
+    hashed = df.where(F.col(value).isNotNull()).select(
+        *[kc.alias(n) for kc, n in zip(keys, names)], F.xxhash64(value).alias("_h"))
+    w = Window.partitionBy(*names).orderBy("_h")
+    smallest = hashed.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
+    sketch = smallest.groupBy(*names).agg(F.countDistinct("_h").alias("_d"),
+                                          F.max("_h").alias("_hk"))
+    scaled = (F.col("_hk").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
+    estimate = F.when(F.col("_d") < k, F.col("_d")).otherwise(
+        F.round(F.lit(k - 1) / scaled)).cast("long")
+    return sketch.select(*names, estimate.alias("estimate"))
+
+
 def approx_customers_per_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct registered customers per store and month, with exact row counts."""
+    """Estimated distinct registered customers per store and month, with exact row counts.
+
+    Exact below the sketch size; beyond it a bottom-k estimate whose cost per
+    group is bounded by the sketch size, not by the group's order volume.
+    """
     orders = open_sources(spark, source_dir)["shop_orders"]
-    return orders.groupBy("store_id", month_start("created_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("order_rows"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("customers_estimate"))
+    keys = [F.col("store_id"), month_start("created_at")]
+    rows = orders.groupBy(keys[0].alias("_g0"), keys[1].alias("_g1")).agg(
+        F.count(F.lit(1)).alias("order_rows"))
+    customers = distinct_estimate(orders, keys, "user_id")
+    joined = rows.join(customers, [rows["_g0"].eqNullSafe(customers["_g0"]),
+                                   rows["_g1"].eqNullSafe(customers["_g1"])], "left")
+    return joined.select(rows["_g0"].alias("store_id"), rows["_g1"].alias("month"),
+                         "order_rows",
+                         F.coalesce(F.col("estimate"), F.lit(0)).cast("long")
+                         .alias("customers_estimate"))
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall time, adaptive execution (runtime
-# broadcast of small sides, skew-join splitting, partition coalescing).
+# broadcast of small sides, skew-join splitting, partition coalescing),
+# dynamic partition overwrite for upserts.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Let rank filters up to this size run as partial limits before the shuffle
+    # (top-k reports and bottom-k sketches).
+    "spark.sql.optimizer.windowGroupLimitThreshold": "4096",
 }
 
 
