@@ -35,6 +35,9 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # A local file system lists day-partitioned tables faster on the driver
+        # than through a parallel listing job (clusters keep the default).
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
     )
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)

@@ -128,8 +128,11 @@ def replay_pending(spark: SparkSession, staging_root: str, target: str) -> int:
         if fs.exists(jvm.org.apache.hadoop.fs.Path(stage + "/_STAGED")) and not fs.exists(
                 jvm.org.apache.hadoop.fs.Path(stage + "/_COMMITTED")):
             meta = _read_marker(spark, stage + "/_STAGED")
-            _merge_staged(spark, stage, target, meta["keys"], meta["ts_col"],
-                          meta["cluster_by"])
+            if meta.get("kind") == "latest":
+                _swap_in(spark, stage, target, meta["part_col"])
+            else:
+                _merge_staged(spark, stage, target, meta["keys"], meta["ts_col"],
+                              meta["cluster_by"])
             replayed += 1
     return replayed
 
@@ -179,32 +182,40 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
     depend on batch order or repetition. The table is partitioned by
     ``part_col`` (computed by the Column ``part_expr``, e.g. a day or a hash
     bucket of the key). Only partitions that receive batch rows, or that hold
-    the stored rows of batch keys, are rewritten; the merged rows are staged
-    first and then swapped in with a dynamic partition overwrite.
+    the stored rows of batch keys, are rewritten. The merged rows of those
+    partitions are staged (a job cannot read partitions it overwrites), marked
+    staged, then swapped in with a dynamic partition overwrite and marked
+    committed; :func:`replay_pending` finishes a staged swap after a crash.
     """
     from ..operators.versions import latest_per_key
 
+    replay_pending(spark, staging_root, target)
     batch_id = batch_id or uuid.uuid4().hex[:12]
     stage = f"{staging_root}/{batch_id}"
+    if marker_exists(spark, f"{stage}/_COMMITTED"):
+        return {"batch": batch_id, "replayed": True}
     newest = latest_per_key(batch, [key], [version_col]).withColumn(part_col, part_expr)
-    newest.write.mode("overwrite").parquet(f"{stage}/batch")
-    newest = read_table(spark, f"{stage}/batch")
     if table_exists(spark, target):
         stored = read_table(spark, target)
         old_parts = stored.select(key, part_col).join(
             newest.select(key).distinct(), key, "left_semi").select(part_col)
+        # Bounded by the number of partitions (days or hash buckets).
         parts = [r[0] for r in newest.select(part_col).union(old_parts).distinct().collect()]
         current = stored.where(_day_filter(part_col, parts))
         merged = latest_per_key(current.unionByName(newest, allowMissingColumns=True),
                                 [key], [version_col])
     else:
         merged = newest
-    merged.write.mode("overwrite").partitionBy(part_col).parquet(f"{stage}/merged")
+    merged.write.mode("overwrite").parquet(f"{stage}/merged")
+    _write_marker(spark, f"{stage}/_STAGED", {"kind": "latest", "part_col": part_col})
+    _swap_in(spark, stage, target, part_col)
+    return {"batch": batch_id}
+
+
+def _swap_in(spark: SparkSession, stage: str, target: str, part_col: str) -> None:
     (read_table(spark, f"{stage}/merged").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(target))
-    info = {"batch": batch_id}
-    _write_marker(spark, f"{stage}/_COMMITTED", info)
-    return info
+    _write_marker(spark, f"{stage}/_COMMITTED", {"kind": "latest"})
 
 
 def set_table_comments(spark: SparkSession, table: str, table_doc: str,
