@@ -99,3 +99,33 @@ def test_events_across_days(spark):
     assert (100, _t(2, 1), "listing", "unpublished") in events
     # Day 4: listing 400 appears with stock 5 and no stored row -> stock rose.
     assert (400, _t(4, 1), "stock", "update-inc") in events
+
+
+def test_crash_after_staging_is_finished_by_the_next_run(spark, monkeypatch):
+    from commerce_marts.sources import sinks
+
+    src = _sources(spark)
+    listings = src["listings"]
+    as_of = dt.datetime(2024, 2, 1)
+    day1 = listings.where(F.dayofmonth("_airbyte_extracted_at") == 1)
+
+    clean = tempfile.mkdtemp(prefix="cycles-") + "/fact"
+    load_cycles(spark, src, clean, day1, as_of)
+    load_cycles(spark, src, clean, listings, as_of)
+
+    crashed = tempfile.mkdtemp(prefix="cycles-") + "/fact"
+    load_cycles(spark, src, crashed, day1, as_of)
+    real_merge = sinks._merge_staged
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("simulated executor loss during commit")
+
+    monkeypatch.setattr(sinks, "_merge_staged", crash)
+    try:
+        load_cycles(spark, src, crashed, listings, as_of)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(sinks, "_merge_staged", real_merge)
+    # The next run first finishes the staged batch, then finds nothing newer.
+    load_cycles(spark, src, crashed, listings, as_of)
+    assert _rows(read_fact(spark, crashed)) == _rows(read_fact(spark, clean))
