@@ -471,3 +471,32 @@ _DIM_SQL = {
 
 CHECK_DIMENSION_KEYS_UNIQUE_SQL = "\nUNION ALL\n".join(
     _unique_sql(t, _DIM_SQL[t], c) for t, cols in UNIQUE_KEYS.items() for c in cols)
+
+
+def _duck_type(t: T.DataType) -> str:
+    """DuckDB's name for a declared column type."""
+    return {"bigint": "BIGINT", "string": "VARCHAR", "boolean": "BOOLEAN",
+            "timestamp_ntz": "TIMESTAMP"}.get(t.simpleString(), t.simpleString().upper())
+
+
+def _schema_sql(name: str, declared: T.StructType) -> str:
+    cols = ", ".join(f"('{f.name}', '{_duck_type(f.dataType)}')" for f in declared.fields)
+    id_col = ID_COLUMNS[name]
+    return f"""
+SELECT '{name}' AS table_name,
+  (SELECT count(*) FROM {name}) AS row_count,
+  coalesce((SELECT list(d.c ORDER BY d.c) FROM (VALUES {cols}) d(c, t)
+            LEFT JOIN information_schema.columns ic
+              ON ic.table_name = '{name}' AND ic.column_name = d.c
+            WHERE ic.column_name IS NULL), []) AS missing_columns,
+  coalesce((SELECT list(d.c ORDER BY d.c) FROM (VALUES {cols}) d(c, t)
+            JOIN information_schema.columns ic
+              ON ic.table_name = '{name}' AND ic.column_name = d.c
+            WHERE ic.data_type <> d.t), []) AS mistyped_columns,
+  (SELECT count(*) FILTER (WHERE "{id_col}" IS NULL) FROM {name}) AS null_ids
+"""
+
+
+CHECK_SOURCE_SCHEMA_SQL = "SELECT *, len(missing_columns) = 0 AND len(mistyped_columns) = 0 " \
+    "AS valid FROM (" + "\nUNION ALL\n".join(
+        _schema_sql(n, s) for n, s in RAW_TABLES.items()) + ")"
