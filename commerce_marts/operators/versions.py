@@ -70,15 +70,45 @@ def scd2_history(df: DataFrame, key: str, tracked: list[str], order: list[str],
     equal those of the row before it (NULL equal to NULL) is dropped. Each kept
     row is a version valid from its ``valid_from`` value until the next kept
     version's, the last one open-ended (``valid_to`` NULL, ``is_current``).
+
+    The ordered comparisons run in two levels so one key with a very long
+    history never lands in a single task: windows within (key, day of
+    ``valid_from``) groups compare neighbours inside a day, and one summary
+    row per (key, day) carries the first and last state and the first kept
+    version across day boundaries. Rows with a NULL ``valid_from`` order first,
+    in a day bucket of their own.
     """
     state = F.struct(*[F.col(f"`{c}`") for c in tracked])
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-    marked = df.select(key, *tracked, *[c for c in order if c not in tracked and c != key])
-    marked = marked.withColumn("_state", state).withColumn(
-        "_changed", ~F.coalesce(F.lag("_state").over(w).eqNullSafe(F.col("_state")),
-                                F.lit(False)))
-    kept = marked.where("_changed")
-    return (kept
-            .withColumn("valid_to", F.lead(valid_from).over(w))
-            .select(key, *tracked, F.col(valid_from).alias("valid_from"), "valid_to",
-                    F.col("valid_to").isNull().alias("is_current")))
+    order_cols = [F.col(c) for c in order]
+    sort_key = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)])
+    rows = (df.select(key, *tracked, *[c for c in order if c not in tracked and c != key])
+            .withColumn("_state", state).withColumn("_sort", sort_key)
+            .withColumn("_day", F.to_date(F.col(valid_from))))
+    in_day = Window.partitionBy(key, "_day").orderBy(*order_cols)
+    rows = rows.withColumn("_prev_in_day", F.lag("_state").over(in_day))
+    days = rows.groupBy(key, "_day").agg(F.min_by("_state", "_sort").alias("_first"),
+                                         F.max_by("_state", "_sort").alias("_last"))
+    across = Window.partitionBy(key).orderBy(F.col("_day").asc_nulls_first())
+    days = days.withColumn("_prev_day_last", F.lag("_last").over(across))
+    first_in_day = F.row_number().over(in_day) == 1
+    marked = rows.join(days.select(key, "_day", "_prev_day_last"),
+                       [rows[key].eqNullSafe(days[key]), rows["_day"].eqNullSafe(days["_day"])],
+                       "left").drop(days[key]).drop(days["_day"])
+    prev = F.when(first_in_day, F.col("_prev_day_last")).otherwise(F.col("_prev_in_day"))
+    kept = marked.withColumn("_prev", prev).where(
+        ~F.coalesce(F.col("_prev").eqNullSafe(F.col("_state")), F.lit(False)))
+    # valid_to: the next kept version, in the same day or the next day that keeps one.
+    kept = kept.withColumn("_next_in_day", F.lead(valid_from).over(in_day))
+    starts = kept.groupBy(key, "_day").agg(F.min_by(valid_from, "_sort").alias("_day_start"))
+    following = (Window.partitionBy(key).orderBy(F.col("_day").asc_nulls_first())
+                 .rowsBetween(1, Window.unboundedFollowing))
+    starts = starts.withColumn("_next_day_start",
+                               F.first("_day_start", ignorenulls=False).over(following))
+    out = kept.join(starts.select(key, "_day", "_next_day_start"),
+                    [kept[key].eqNullSafe(starts[key]), kept["_day"].eqNullSafe(starts["_day"])],
+                    "left").drop(starts[key]).drop(starts["_day"])
+    last_in_day = F.lead(F.lit(1)).over(in_day).isNull()
+    valid_to = F.when(last_in_day, F.col("_next_day_start")).otherwise(F.col("_next_in_day"))
+    out = out.withColumn("valid_to", valid_to)
+    return out.select(key, *tracked, F.col(valid_from).alias("valid_from"), "valid_to",
+                      F.col("valid_to").isNull().alias("is_current"))

@@ -112,10 +112,32 @@ def classify(rows: DataFrame, prev: DataFrame | None, join_keys: list[str]) -> D
         F.col("_event.event_action").alias("event_action"))
 
 
-def fact_inputs(src: Sources) -> tuple[DataFrame, DataFrame]:
-    rollups = product_rollups(src["variants"], src["stock_items"], src["prices"])
-    attrs = product_attributes(src["products"], rollups)
-    primary = primary_taxon(src["listings_taxons"], src["taxons"])
+def fact_inputs(src: Sources, batch: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Product attributes and primary categories, scoped to ``batch`` when given.
+
+    An incremental batch touches few products and listings, so the child
+    tables are first semi-joined to the batch's product and listing ids (a
+    small, broadcastable key set): each cycle aggregates only what it uses
+    instead of every variant, stock row, price and category link.
+    """
+    variants, stock, prices = src["variants"], src["stock_items"], src["prices"]
+    products, links = src["products"], src["listings_taxons"]
+    if batch is not None:
+        product_ids = batch.select(F.col("product_id").alias("_pid")).where(
+            F.col("_pid").isNotNull()).distinct()
+        listing_ids = batch.select(F.col("id").alias("listing_id")).distinct()
+        variants = variants.join(product_ids, variants["product_id"] == product_ids["_pid"],
+                                 "left_semi")
+        variant_ids = variants.select(F.col("id").alias("_vid")).distinct()
+        stock = stock.join(variant_ids, stock["variant_id"] == variant_ids["_vid"], "left_semi")
+        prices = prices.join(variant_ids, prices["variant_id"] == variant_ids["_vid"],
+                             "left_semi")
+        products = products.join(product_ids, products["id"] == product_ids["_pid"],
+                                 "left_semi")
+        links = links.join(listing_ids, "listing_id", "left_semi")
+    rollups = product_rollups(variants, stock, prices)
+    attrs = product_attributes(products, rollups)
+    primary = primary_taxon(links, src["taxons"])
     return attrs, primary
 
 
@@ -132,7 +154,7 @@ def build_cycles(src: Sources, listings: DataFrame, stored: DataFrame | None = N
     if multi or stored_mark is not None:
         marks = cycle_marks(rows, stored_mark, "updated_at", "_cycle")
         rows = newer_than_mark(rows, marks, "updated_at", "_cycle")
-    attrs, primary = fact_inputs(src)
+    attrs, primary = fact_inputs(src, rows if stored is not None else None)
     facts = attach_attributes(rows.drop(cycle_col) if multi else rows, attrs, primary)
     prev, keys = previous_states(facts, stored, "listing_id", "updated_at", "_cycle",
                                  STATE_COLUMNS, multi)
