@@ -161,3 +161,32 @@ def daily_volume_anomalies(spark: SparkSession, source_dir: str, lookback_days:
                          "z_score",
                          F.coalesce(F.abs("z_score") > threshold, F.lit(False))
                          .alias("is_anomaly"))
+
+
+def _daily_series_sql(source: str, table: str, ts: str) -> str:
+    return f"""
+SELECT '{source}' AS source, CAST(g AS DATE) AS day, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM (SELECT min(CAST({ts} AS DATE)) AS lo, max(CAST({ts} AS DATE)) AS hi FROM {table}) b,
+     generate_series(b.lo, b.hi, INTERVAL 1 DAY) t(g)
+LEFT JOIN (SELECT CAST({ts} AS DATE) AS d, count(*) AS n FROM {table}
+           WHERE {ts} IS NOT NULL GROUP BY 1) c ON c.d = CAST(g AS DATE)
+"""
+
+
+DAILY_VOLUME_ANOMALIES_SQL = f"""
+WITH daily AS ({_daily_series_sql('listings', 'listings', 'updated_at')}
+               UNION ALL {_daily_series_sql('shop_orders', 'shop_orders', 'created_at')}),
+stats AS (
+  SELECT *, avg(row_count) OVER w AS baseline_mean, stddev_samp(row_count) OVER w AS baseline_std,
+         count(row_count) OVER w AS history
+  FROM daily
+  WINDOW w AS (PARTITION BY source ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+), scored AS (
+  SELECT *, CASE WHEN history >= 28 AND baseline_std > 0
+                 THEN (row_count - baseline_mean) / baseline_std END AS z_score
+  FROM stats
+)
+SELECT source, day, row_count, baseline_mean, baseline_std, z_score,
+       coalesce(abs(z_score) > 3.0, false) AS is_anomaly
+FROM scored
+"""
