@@ -225,12 +225,14 @@ def dim_product(spark: SparkSession, source_dir: str, out_dir: str | None = None
 
 
 def dim_variants(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the variant dimension (best version of each id) and return it."""
     src = open_sources(spark, source_dir)
     return replace_and_read(spark, dim_variants_frame(src["variants"]),
                             output_dir(spark, "dim_variants", out_dir))
 
 
 def dim_taxons(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the category dimension (eight flattened levels, depth, flags) and return it."""
     src = open_sources(spark, source_dir)
     return replace_and_read(spark, dim_taxons_frame(src["taxons"]),
                             output_dir(spark, "dim_taxons", out_dir))
@@ -248,6 +250,7 @@ def dim_stores(spark: SparkSession, source_dir: str, as_of: dt.datetime | None =
 
 def dim_vendor(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,
                out_dir: str | None = None) -> DataFrame:
+    """Replace the vendor dimension inferred from products (clustered by vendor) and return it."""
     src = open_sources(spark, source_dir)
     products = src["products"]
     as_of = as_of or extraction_as_of(products)
@@ -256,12 +259,14 @@ def dim_vendor(spark: SparkSession, source_dir: str, as_of: dt.datetime | None =
 
 
 def dim_vendors(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the vendor master dimension (merchants with defaults) and return it."""
     src = open_sources(spark, source_dir)
     return replace_and_read(spark, dim_vendors_frame(src["merchants"]),
                             output_dir(spark, "dim_vendors", out_dir))
 
 
 def dim_websites(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the storefront dimension (settings with business defaults) and return it."""
     src = open_sources(spark, source_dir)
     return replace_and_read(spark, dim_websites_frame(src["websites"]),
                             output_dir(spark, "dim_websites", out_dir))
@@ -269,6 +274,7 @@ def dim_websites(spark: SparkSession, source_dir: str, out_dir: str | None = Non
 
 def dim_stock_locations(spark: SparkSession, source_dir: str,
                         out_dir: str | None = None) -> DataFrame:
+    """Replace the stock location dimension and return it."""
     src = open_sources(spark, source_dir)
     return replace_and_read(spark, dim_stock_locations_frame(src["stock_locations"]),
                             output_dir(spark, "dim_stock_locations", out_dir))
@@ -285,6 +291,7 @@ def dim_dates(spark: SparkSession, source_dir: str, as_of: dt.datetime | None =
 
 def dim_listing_events(spark: SparkSession, source_dir: str,
                        out_dir: str | None = None) -> DataFrame:
+    """Replace the 36-row listing event vocabulary and return it."""
     return replace_and_read(spark, dim_listing_events_frame(spark),
                             output_dir(spark, "dim_listing_events", out_dir))
 
