@@ -335,24 +335,3 @@ SELECT CAST(updated_at AS DATE) AS day, event_type, event_action, count(*) AS up
        count(DISTINCT listing_id) AS distinct_listings
 FROM ({FCT_LISTING_FIRST_LOAD_SQL}) GROUP BY ALL
 """
-
-CHECK_FACT_GRAIN_UNIQUE_SQL = f"""
-SELECT listing_id, updated_at, count(*) AS occurrences
-FROM ({FCT_LISTING_FIRST_LOAD_SQL})
-WHERE listing_id IS NOT NULL AND updated_at IS NOT NULL
-GROUP BY ALL HAVING count(*) > 1
-"""
-
-CHECK_FACT_NOT_NULL_SQL = f"""
-WITH f AS ({FCT_LISTING_FIRST_LOAD_SQL}),
-c AS (
-  SELECT count(*) FILTER (WHERE listing_id IS NULL) AS a,
-         count(*) FILTER (WHERE product_nk IS NULL
-                          OR product_nk NOT IN (SELECT id FROM products)) AS b
-  FROM f
-)
-SELECT 'listing_id' AS column_name, 0 AS failures, true AS passed
-UNION ALL SELECT 'listing_sk', 0, true
-UNION ALL SELECT 'product_sk', b, b = 0 FROM c
-UNION ALL SELECT 'created_date_sk', 0, true
-"""

@@ -20,12 +20,11 @@ from ..operators.changes import EVENT_ACTIONS, EVENT_TYPES
 from ..sources.readers import schema_problems, table_path
 from ..sources.schemas import ID_COLUMNS, RAW_TABLES
 from .common import extraction_as_of, open_sources
-from .dimensions import (CALENDAR_END, CALENDAR_START, dim_dates_frame,
+from .dimensions import (dim_dates_frame,
                          dim_listing_events_frame, dim_product_frame, dim_stock_locations_frame,
                          dim_stores_frame, dim_taxons_frame, dim_variants_frame,
                          dim_vendor_frame, dim_vendors_frame, dim_websites_frame)
-from .listing_fact import (CHECK_FACT_GRAIN_UNIQUE_SQL, CHECK_FACT_NOT_NULL_SQL,
-                           FCT_LISTING_FIRST_LOAD_SQL, build_cycles, with_surrogate_keys)
+from .listing_fact import FCT_LISTING_FIRST_LOAD_SQL, build_cycles, with_surrogate_keys
 from .dimensions import (DIM_DATES_SQL, DIM_LISTING_EVENTS_SQL, DIM_PRODUCT_SQL, DIM_STORES_SQL,
                          DIM_TAXONS_SQL, DIM_VARIANTS_SQL, DIM_VENDOR_SQL, DIM_VENDORS_SQL,
                          DIM_WEBSITES_SQL, DIM_STOCK_LOCATIONS_SQL)
@@ -500,3 +499,25 @@ SELECT '{name}' AS table_name,
 CHECK_SOURCE_SCHEMA_SQL = "SELECT *, len(missing_columns) = 0 AND len(mistyped_columns) = 0 " \
     "AS valid FROM (" + "\nUNION ALL\n".join(
         _schema_sql(n, s) for n, s in RAW_TABLES.items()) + ")"
+
+
+CHECK_FACT_GRAIN_UNIQUE_SQL = f"""
+SELECT listing_id, updated_at, count(*) AS occurrences
+FROM ({FCT_LISTING_FIRST_LOAD_SQL})
+WHERE listing_id IS NOT NULL AND updated_at IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+CHECK_FACT_NOT_NULL_SQL = f"""
+WITH f AS ({FCT_LISTING_FIRST_LOAD_SQL}),
+c AS (
+  SELECT count(*) FILTER (WHERE listing_id IS NULL) AS a,
+         count(*) FILTER (WHERE product_nk IS NULL
+                          OR product_nk NOT IN (SELECT id FROM products)) AS b
+  FROM f
+)
+SELECT 'listing_id' AS column_name, 0 AS failures, true AS passed
+UNION ALL SELECT 'listing_sk', 0, true
+UNION ALL SELECT 'product_sk', b, b = 0 FROM c
+UNION ALL SELECT 'created_date_sk', 0, true
+"""

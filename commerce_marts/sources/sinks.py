@@ -93,11 +93,11 @@ def _merge_staged(spark: SparkSession, stage: str, target: str, keys: list[str],
                   ts_col: str, cluster_by: list[str]) -> dict:
     day = day_column(ts_col)
     staged = read_table(spark, f"{stage}/batch")
-    days = _touched_days(staged, day)
-    if not days:
-        _write_marker(spark, f"{stage}/_COMMITTED", {"rows": 0, "days": 0})
-        return {"rows": 0, "days": 0}
     if table_exists(spark, target):
+        days = _touched_days(staged, day)
+        if not days:
+            _write_marker(spark, f"{stage}/_COMMITTED", {"days": 0})
+            return {"days": 0}
         current = read_table(spark, target).where(_day_filter(day, days))
         kept = current.join(staged.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(staged, allowMissingColumns=True)
@@ -107,10 +107,11 @@ def _merge_staged(spark: SparkSession, stage: str, target: str, keys: list[str],
         final = read_table(spark, f"{stage}/merged")
     else:
         # Nothing stored yet: the staged batch is the whole new table.
+        days = None
         final = clustered(staged, cluster_by, day)
     (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day).parquet(target))
-    info = {"rows": staged.count(), "days": len(days)}
+    info = {"days": len(days) if days is not None else None}
     _write_marker(spark, f"{stage}/_COMMITTED", info)
     return info
 
