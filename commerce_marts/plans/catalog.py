@@ -18,6 +18,7 @@ from ..sources.readers import read_table
 from ..sources.sinks import upsert_partitioned
 from .common import open_sources
 from .dimensions import DIM_TAXONS_SQL, dim_taxons_frame
+from .quality import check_not_null
 from .listings import CURRENT_LISTINGS_SQL, LISTING_PRIMARY_TAXON_SQL, current_listings
 
 
@@ -179,7 +180,11 @@ def fct_orders_products(spark: SparkSession, source_dir: str, target: str | None
     pairs = order_product_pairs(src["shop_orders"], src["products"])
     upsert_partitioned(spark, pairs, target, ["order_id", "product_id"], "created_at",
                        f"{target}__staging", ["order_id", "product_id"])
-    return read_table(spark, target).select(*ORDER_PRODUCT_COLUMNS)
+    stored = read_table(spark, target)
+    missing = check_not_null(stored, ["order_id"]).first()
+    if not missing.passed:
+        raise ValueError(f"fct_orders_products: {missing.failures} rows without order_id")
+    return stored.select(*ORDER_PRODUCT_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
