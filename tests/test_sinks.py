@@ -32,3 +32,28 @@ def test_latest_upsert_ignores_older_and_repeated_batches(spark):
                       F.pmod(F.col("id"), F.lit(4)))
     rows = {r.id: r.s for r in read_table(spark, target).collect()}
     assert rows == {1: "new", 2: "two"}
+
+
+def test_interrupted_swap_is_finished_before_the_next_batch(spark, monkeypatch):
+    from commerce_marts.sources import sinks
+
+    target = tempfile.mkdtemp(prefix="sink-") + "/t"
+    bucket = F.pmod(F.col("id"), F.lit(4))
+    first = spark.createDataFrame([(1, D1, "a")], "id long, v timestamp_ntz, s string")
+    upsert_latest(spark, first, target, "id", "v", target + "__s", "bucket", bucket)
+    real_swap = sinks._swap_in
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("simulated executor loss during the swap")
+
+    monkeypatch.setattr(sinks, "_swap_in", crash)
+    second = spark.createDataFrame([(1, D2, "b")], "id long, v timestamp_ntz, s string")
+    try:
+        upsert_latest(spark, second, target, "id", "v", target + "__s", "bucket", bucket)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(sinks, "_swap_in", real_swap)
+    third = spark.createDataFrame([(2, D1, "c")], "id long, v timestamp_ntz, s string")
+    upsert_latest(spark, third, target, "id", "v", target + "__s", "bucket", bucket)
+    rows = {r.id: r.s for r in read_table(spark, target).collect()}
+    assert rows == {1: "b", 2: "c"}
