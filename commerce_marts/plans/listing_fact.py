@@ -20,6 +20,7 @@ path (:func:`load_cycles`); a first load is a cycle against empty history.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,11 @@ from ..functions.dates import date_key
 from ..functions.keys import fingerprint_key, surrogate_key
 from ..operators.changes import classify_change, cycle_marks, newer_than_mark, previous_states
 from ..operators.rollups import primary_taxon, product_rollups
+from ..operators.versions import latest_per_key
 from ..session import new_work_dir
 from ..sources.readers import Sources, read_table, table_exists
-from ..sources.sinks import replay_pending, upsert_partitioned, write_partitioned
+from ..sources.sinks import (committed_stages, marker_exists, replay_pending, upsert_latest,
+                             upsert_partitioned, write_partitioned)
 from .common import extraction_as_of, open_sources
 from .dimensions import CALENDAR_END, CALENDAR_START, dim_listing_events_frame
 from .listings import LISTING_PRIMARY_TAXON_SQL, PRODUCT_ROLLUPS_SQL
@@ -217,6 +220,56 @@ def with_surrogate_keys(spark: SparkSession, facts: DataFrame, src: Sources,
     return audit_columns(keyed, as_of)
 
 
+# Latest stored state per listing, kept beside the fact: one row per listing, spread
+# over hash buckets of the listing id (a batch rewrites only the buckets it touches).
+LATEST_BUCKETS = 32
+
+
+def latest_state_path(target: str) -> str:
+    return f"{target}__latest"
+
+
+def _state_rows(facts: DataFrame) -> DataFrame:
+    return facts.select("listing_id", "updated_at", *[c for c in STATE_COLUMNS])
+
+
+def _apply_to_latest(spark: SparkSession, facts: DataFrame, target: str, stage_id: str) -> None:
+    upsert_latest(spark, _state_rows(facts), latest_state_path(target), "listing_id",
+                  "updated_at", f"{latest_state_path(target)}__staging", "listing_bucket",
+                  F.pmod(F.xxhash64("listing_id"), F.lit(LATEST_BUCKETS)).cast("int"),
+                  batch_id=stage_id)
+
+
+def catch_up_latest(spark: SparkSession, target: str) -> None:
+    """Bring the latest-state table level with every committed batch of the fact.
+
+    A batch commits to the fact first and to the latest-state table second; a
+    crash in between leaves the second step to this catch-up. A fact without
+    a latest-state table (after a first load or a full build) gets one built
+    from it, once.
+    """
+    latest = latest_state_path(target)
+    if not table_exists(spark, target):
+        return
+    if not table_exists(spark, latest):
+        _rebuild_latest(spark, target)
+        return
+    # Batches commit one at a time and each run applies its own batch right after
+    # committing it, so only the most recent committed batch can be missing here.
+    for stage_id, stage in committed_stages(spark, f"{target}__staging")[-1:]:
+        applied = marker_exists(spark, f"{latest}__staging/{stage_id}/_COMMITTED")
+        if not applied and table_exists(spark, f"{stage}/batch"):
+            _apply_to_latest(spark, read_table(spark, f"{stage}/batch"), target, stage_id)
+
+
+def _rebuild_latest(spark: SparkSession, target: str) -> None:
+    rows = latest_per_key(_state_rows(read_table(spark, target)), ["listing_id"],
+                          ["updated_at"])
+    bucket = F.pmod(F.xxhash64("listing_id"), F.lit(LATEST_BUCKETS)).cast("int")
+    rows.withColumn("listing_bucket", bucket).write.mode("overwrite").partitionBy(
+        "listing_bucket").parquet(latest_state_path(target))
+
+
 def load_cycles(spark: SparkSession, src: Sources, target: str, listings: DataFrame,
                 as_of: dt.datetime, cycle_col: str | None = None,
                 batch_id: str | None = None) -> dict:
@@ -224,21 +277,31 @@ def load_cycles(spark: SparkSession, src: Sources, target: str, listings: DataFr
 
     Finishes any staged but uncommitted batch first, so the high-water mark is
     only ever raised by committed rows. A missing or empty target is a first
-    load. Rows are upserted on ``(listing_id, updated_at)``; only the touched
-    day partitions are rewritten.
+    load. The mark and each listing's previous state come from the latest-state
+    table (one row per listing) rather than the whole fact history, so a cycle
+    costs in proportion to its batch. Rows are upserted on
+    ``(listing_id, updated_at)``; only the touched day partitions are rewritten.
     """
     staging = f"{target}__staging"
     replay_pending(spark, staging, target)
+    catch_up_latest(spark, target)
     stored, mark = None, None
-    if table_exists(spark, target):
-        stored = read_table(spark, target)
+    if table_exists(spark, latest_state_path(target)):
+        stored = read_table(spark, latest_state_path(target))
         mark = stored.agg(F.max("updated_at")).first()[0]
         if mark is None and stored.isEmpty():
             stored = None
     facts = build_cycles(src, listings, stored, mark, cycle_col)
     keyed = with_surrogate_keys(spark, facts, src, as_of)
-    return upsert_partitioned(spark, keyed, target, FACT_KEYS, FACT_PARTITION_TS, staging,
+    batch_id = batch_id or uuid.uuid4().hex[:12]
+    info = upsert_partitioned(spark, keyed, target, FACT_KEYS, FACT_PARTITION_TS, staging,
                               FACT_CLUSTER, batch_id)
+    if stored is not None:
+        # A first load leaves the latest-state table to the next incremental run,
+        # which builds it from the fact once.
+        _apply_to_latest(spark, read_table(spark, f"{staging}/{batch_id}/batch"), target,
+                         batch_id)
+    return info
 
 
 def full_refresh(spark: SparkSession, src: Sources, target: str, as_of: dt.datetime) -> None:
@@ -246,6 +309,8 @@ def full_refresh(spark: SparkSession, src: Sources, target: str, as_of: dt.datet
     facts = build_cycles(src, src["listings"])
     keyed = with_surrogate_keys(spark, facts, src, as_of)
     write_partitioned(keyed, target, FACT_PARTITION_TS, FACT_CLUSTER)
+    if table_exists(spark, latest_state_path(target)):
+        _rebuild_latest(spark, target)
 
 
 def read_fact(spark: SparkSession, target: str) -> DataFrame:

@@ -130,7 +130,7 @@ def replay_pending(spark: SparkSession, staging_root: str, target: str) -> int:
                 jvm.org.apache.hadoop.fs.Path(stage + "/_COMMITTED")):
             meta = _read_marker(spark, stage + "/_STAGED")
             if meta.get("kind") == "latest":
-                _swap_in(spark, stage, target, meta["part_col"])
+                _swap_in(spark, stage, target, meta["part_col"], meta.get("key"))
             else:
                 _merge_staged(spark, stage, target, meta["keys"], meta["ts_col"],
                               meta["cluster_by"])
@@ -138,6 +138,20 @@ def replay_pending(spark: SparkSession, staging_root: str, target: str) -> int:
     return replayed
 
 
+def committed_stages(spark: SparkSession, staging_root: str) -> list[tuple[str, str]]:
+    """``(stage id, stage path)`` of every committed stage, oldest first."""
+    fs, jvm = _fs(spark, staging_root)
+    root = jvm.org.apache.hadoop.fs.Path(staging_root)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in sorted(fs.listStatus(root), key=lambda st: st.getModificationTime()):
+        path = status.getPath()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path.toString() + "/_COMMITTED")):
+            out.append((path.getName(), path.toString()))
+    return out
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -208,14 +222,20 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
     else:
         merged = newest
     merged.write.mode("overwrite").parquet(f"{stage}/merged")
-    _write_marker(spark, f"{stage}/_STAGED", {"kind": "latest", "part_col": part_col})
-    _swap_in(spark, stage, target, part_col)
+    _write_marker(spark, f"{stage}/_STAGED", {"kind": "latest", "part_col": part_col,
+                                               "key": key})
+    _swap_in(spark, stage, target, part_col, key)
     return {"batch": batch_id}
 
 
-def _swap_in(spark: SparkSession, stage: str, target: str, part_col: str) -> None:
-    (read_table(spark, f"{stage}/merged").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(target))
+def _swap_in(spark: SparkSession, stage: str, target: str, part_col: str,
+             key: str | None = None) -> None:
+    # Range partitions on (partition, key): each task writes few partition folders,
+    # and one large partition still spreads over several tasks.
+    merged = read_table(spark, f"{stage}/merged")
+    merged = clustered(merged, [key] if key else [], part_col)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part_col).parquet(target))
     _write_marker(spark, f"{stage}/_COMMITTED", {"kind": "latest"})
 
 
