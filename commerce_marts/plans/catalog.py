@@ -22,15 +22,22 @@ from .quality import check_not_null
 from .listings import CURRENT_LISTINGS_SQL, LISTING_PRIMARY_TAXON_SQL, current_listings
 
 
-def live_current_products(products: DataFrame) -> DataFrame:
-    """Each product id's most recently extracted row, kept when it is not deleted."""
-    return current_rows(products).where(is_live())
+def live_current_products(products: DataFrame, cols: list[str]) -> DataFrame:
+    """Each product id's most recently extracted row carrying ``cols``, kept when not deleted.
+
+    Only the needed columns are carried into the version pick, so the scan stays
+    narrow (product descriptions can run to kilobytes).
+    """
+    keep = [c for c in cols if c not in ("id", "deleted_at", "_airbyte_extracted_at")]
+    narrow = products.select("id", "deleted_at", "_airbyte_extracted_at", *keep)
+    return current_rows(narrow).where(is_live())
 
 
 def merchant_inventory_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock value of each merchant's live products at their first price, per currency."""
     src = open_sources(spark, source_dir)
-    products = live_current_products(src["products"]).where(F.col("vendor_id").isNotNull())
+    products = live_current_products(src["products"], ["vendor_id"]).where(
+        F.col("vendor_id").isNotNull())
     rollups = product_rollups(src["variants"], src["stock_items"], src["prices"])
     valued = (products.select(F.col("id").alias("product_id"), "vendor_id")
               .join(rollups, "product_id", "inner")
@@ -47,7 +54,8 @@ def top_stocked_products_per_store(spark: SparkSession, source_dir: str, k: int
                                    ) -> DataFrame:
     """For each store, the ``k`` live products with the most stock (ties by product id)."""
     src = open_sources(spark, source_dir)
-    products = live_current_products(src["products"]).where(F.col("store_id").isNotNull())
+    products = live_current_products(src["products"], ["store_id"]).where(
+        F.col("store_id").isNotNull())
     stock = product_rollups(src["variants"], src["stock_items"], src["prices"]).select(
         "product_id", "stock_quantity")
     ranked = (products.select("store_id", F.col("id").alias("product_id"))
@@ -62,7 +70,9 @@ def top_stocked_products_per_store(spark: SparkSession, source_dir: str, k: int
 def duplicate_sku_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """SKUs (ignoring case and surrounding spaces) held by more than one live variant."""
     variants = open_sources(spark, source_dir)["variants"]
-    best = best_version(variants).where(is_live() & F.col("sku").isNotNull())
+    best = best_version(variants.select(
+        "id", "product_id", "sku", "updated_at", "deleted_at", "_airbyte_extracted_at"
+    )).where(is_live() & F.col("sku").isNotNull())
     grouped = best.groupBy(trim_upper("sku").alias("sku_key")).agg(
         F.array_sort(F.collect_set("id")).alias("variant_ids"),
         F.countDistinct("product_id").alias("product_count"))
@@ -72,7 +82,7 @@ def duplicate_sku_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_product_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live products of one store whose names match after Unicode, case and space folding."""
     products = open_sources(spark, source_dir)["products"]
-    live = live_current_products(products).where(
+    live = live_current_products(products, ["store_id", "name"]).where(
         F.col("store_id").isNotNull() & F.col("name").isNotNull())
     keyed = live.select("store_id", "id", name_key(F.col("name")).alias("name_key"))
     grouped = keyed.groupBy("store_id", "name_key").agg(
@@ -88,11 +98,12 @@ def merchant_catalog_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     the merchant table, so no join fans out.
     """
     src = open_sources(spark, source_dir)
-    products = live_current_products(src["products"]).select(
+    products = live_current_products(src["products"], ["vendor_id"]).select(
         F.col("id").alias("product_id"), "vendor_id")
     live_products = products.groupBy("vendor_id").agg(
         F.countDistinct("product_id").alias("live_products"))
-    variants = (best_version(src["variants"]).where(is_live())
+    variants = (best_version(src["variants"].select(
+        "id", "product_id", "updated_at", "deleted_at", "_airbyte_extracted_at")).where(is_live())
                 .select(F.col("id").alias("variant_id"), "product_id"))
     live_variants = (variants.join(products, "product_id", "inner")
                      .groupBy("vendor_id").agg(F.countDistinct("variant_id")
@@ -100,7 +111,8 @@ def merchant_catalog_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     locations = src["stock_locations"].groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("stock_locations"))
     sites = src["websites"].groupBy("vendor_id").agg(F.count(F.lit(1)).alias("websites"))
-    orders = current_rows(src["shop_orders"]).groupBy("vendor_id").agg(
+    orders = current_rows(src["shop_orders"].select(
+        "id", "vendor_id", "_airbyte_extracted_at")).groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("current_orders"))
     out = src["merchants"].select(F.col("id").alias("merchant_id"), "name")
     for part in (live_products, live_variants, locations, sites, orders):
@@ -162,8 +174,11 @@ def order_product_pairs(orders: DataFrame, products: DataFrame) -> DataFrame:
     Many-to-many by design: an order appears once per matching product, so
     order totals must never be summed over this relation.
     """
-    o = current_rows(orders).where(F.col("store_id").isNotNull() & F.col("vendor_id").isNotNull())
-    p = current_rows(products).where(
+    o = current_rows(orders.select(
+        "id", "number", "store_id", "vendor_id", "created_at", "_airbyte_extracted_at")).where(
+        F.col("store_id").isNotNull() & F.col("vendor_id").isNotNull())
+    p = current_rows(products.select(
+        "id", "name", "store_id", "vendor_id", "_airbyte_extracted_at")).where(
         F.col("store_id").isNotNull() & F.col("vendor_id").isNotNull()).select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name"),
         F.col("store_id").alias("_ps"), F.col("vendor_id").alias("_pv"))

@@ -58,7 +58,15 @@ def stg_products(spark: SparkSession, source_dir: str, out_dir: str | None = Non
                             output_dir(spark, "stg_products", out_dir))
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
+def current_orders(orders: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Each order's most recently extracted row, carrying only ``cols`` (all when None).
+
+    Projecting first keeps the Parquet scan narrow: the version pick packs the
+    carried columns into one aggregate value, which the optimizer cannot prune.
+    """
+    if cols is not None:
+        orders = orders.select("id", "_airbyte_extracted_at",
+                               *[c for c in cols if c not in ("id", "_airbyte_extracted_at")])
     return current_rows(orders)
 
 
@@ -77,12 +85,15 @@ def order_totals_by_store_day(orders: DataFrame) -> DataFrame:
 
 def store_daily_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per store and day of creation, from each order's current state."""
-    return order_totals_by_store_day(current_orders(open_sources(spark, source_dir)["shop_orders"]))
+    return order_totals_by_store_day(current_orders(
+        open_sources(spark, source_dir)["shop_orders"],
+        ["store_id", "created_at", "state", "total", "item_count"]))
 
 
 def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders per (order, payment, shipment) state combination, with their share."""
-    cur = current_orders(open_sources(spark, source_dir)["shop_orders"])
+    cur = current_orders(open_sources(spark, source_dir)["shop_orders"],
+                         ["state", "payment_state", "shipment_state"])
     combos = cur.groupBy("state", "payment_state", "shipment_state").agg(
         F.count(F.lit(1)).alias("orders"))
     # One row per state combination: a bounded vocabulary, so one window is cheap.
@@ -92,7 +103,8 @@ def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per registered customer: completed orders, first/last order, spend, distinct e-mails."""
-    cur = current_orders(open_sources(spark, source_dir)["shop_orders"])
+    cur = current_orders(open_sources(spark, source_dir)["shop_orders"],
+                         ["state", "user_id", "created_at", "total", "email"])
     done = cur.where((F.col("state") == "complete") & F.col("user_id").isNotNull())
     return done.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -105,7 +117,8 @@ def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_monthly_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per store and month: checked-out orders, how many ended canceled, and the rate."""
-    cur = current_orders(open_sources(spark, source_dir)["shop_orders"])
+    cur = current_orders(open_sources(spark, source_dir)["shop_orders"],
+                         ["store_id", "created_at", "state"])
     placed = cur.where(F.col("state").isin(*CHECKED_OUT_STATES))
     agg = placed.groupBy("store_id", month_start("created_at").alias("month")).agg(
         F.count(F.lit(1)).alias("placed"),
@@ -115,7 +128,8 @@ def store_monthly_cancellation_rate(spark: SparkSession, source_dir: str) -> Dat
 
 def channel_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed orders and revenue per unified channel spelling and month."""
-    cur = current_orders(open_sources(spark, source_dir)["shop_orders"])
+    cur = current_orders(open_sources(spark, source_dir)["shop_orders"],
+                         ["state", "channel", "created_at", "total"])
     done = cur.where(F.col("state") == "complete")
     key = F.coalesce(trim_lower("channel"), F.lit("unknown"))
     agg = done.groupBy(key.alias("channel_key"), month_start("created_at").alias("month")).agg(

@@ -54,3 +54,18 @@ def test_distinct_sketch_estimates_large_groups(spark):
     df = spark.range(200_000).select(F.lit(1).alias("g"), (F.col("id") % 50_000).alias("v"))
     est = distinct_estimate(df, [F.col("g")], "v").collect()[0].estimate
     assert abs(est - 50_000) <= 0.10 * 50_000
+
+
+def test_filters_and_columns_reach_the_scan(spark):
+    df = listings.listing_state_as_of(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    plan = _plan(df)
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "listings" in line]
+    assert scan, plan
+    # The point-in-time cut is pushed into the Parquet reader.
+    assert any("PushedFilters" in s and "LessThanOrEqual(_airbyte_extracted_at" in s
+               for s in scan)
+    # A report over two columns reads only what it needs.
+    counts = orders.store_daily_order_totals(
+        spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    order_scan = [line for line in _plan(counts).split("\n") if "FileScan parquet" in line]
+    assert order_scan and all("email" not in s and "number" not in s for s in order_scan)
