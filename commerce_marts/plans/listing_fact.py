@@ -167,7 +167,7 @@ def build_cycles(src: Sources, listings: DataFrame, stored: DataFrame | None = N
 
 
 def first_load_rows(src: Sources) -> DataFrame:
-    """The fact's first load over every listing row: contract columns only."""
+    """The fact's first load over every listing row, in its reported columns (no keys)."""
     return build_cycles(src, src["listings"]).select(*FACT_COLUMNS)
 
 
