@@ -521,3 +521,39 @@ UNION ALL SELECT 'listing_sk', 0, true
 UNION ALL SELECT 'product_sk', b, b = 0 FROM c
 UNION ALL SELECT 'created_date_sk', 0, true
 """
+
+
+# Fact columns the declared tests read, from the first load: the listing key and the
+# date key are never NULL; the product key is NULL when no products row has the id.
+_FACT_KEYS_SQL = f"""
+SELECT listing_id, 'k' AS listing_sk,
+       CASE WHEN product_nk IN (SELECT id FROM products) THEN md5(CAST(product_nk AS VARCHAR))
+       END AS product_sk,
+       'k' AS created_date_sk
+FROM ({FCT_LISTING_FIRST_LOAD_SQL})
+"""
+
+
+def _suite_sql() -> str:
+    tables = dict(_DIM_SQL, fct_listing=_FACT_KEYS_SQL)
+    parts = []
+    for table, cols in NOT_NULL_KEYS.items():
+        if table in tables:
+            for c in cols:
+                parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                             f"'not_null' AS test, count(*) FILTER (WHERE {c} IS NULL) "
+                             f"AS failures FROM ({tables[table]})")
+    for table, cols in UNIQUE_KEYS.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}', '{c}', 'unique', count(*) FROM (SELECT {c} FROM "
+                         f"({tables[table]}) WHERE {c} IS NOT NULL GROUP BY {c} "
+                         f"HAVING count(*) > 1)")
+    for (table, col), values in ACCEPTED_VALUES.items():
+        listed = ", ".join(f"'{v}'" for v in values)
+        parts.append(f"SELECT '{table}', '{col}', 'accepted_values', count(*) FROM "
+                     f"({tables[table]}) WHERE {col} IS NOT NULL AND {col} NOT IN ({listed})")
+    return ("SELECT table_name, column_name, test, CAST(failures AS BIGINT) AS failures, "
+            "failures = 0 AS passed FROM (" + "\nUNION ALL\n".join(parts) + ")")
+
+
+CHECK_SUITE_SQL = _suite_sql()
