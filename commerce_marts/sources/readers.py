@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +66,43 @@ class Sources:
         return Sources(self.spark, self.source_dir, merged)
 
 
+SCHEMA_FILE = "_schema.json"
+
+
+def recorded_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema recorded beside a table when this library last wrote it, if any."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}")
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    text = "".join(iter(reader.readLine, None))
+    reader.close()
+    return T.StructType.fromJson(json.loads(text))
+
+
+def record_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Store a table's full schema beside its data (readers skip ``_`` files)."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}")
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(file, True)
+    out.write(bytearray(schema.json().encode("utf-8")))
+    out.close()
+
+
 def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
-    """Read a table this library wrote; ``mergeSchema`` surfaces added columns."""
+    """Read a table this library wrote.
+
+    With a recorded schema the read needs no Parquet footers to find columns,
+    and columns added by later writes read as NULL in older files. Without one,
+    ``mergeSchema`` surfaces added columns from the footers.
+    """
+    schema = recorded_schema(spark, path)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 

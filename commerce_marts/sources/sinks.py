@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .readers import read_table, table_exists
+from .readers import read_table, record_schema, table_exists
 
 
 def day_column(ts_col: str) -> str:
@@ -36,6 +36,7 @@ def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None) -
     """Replace a table (dimension or staging): a static overwrite of the folder."""
     out = clustered(df, cluster_by) if cluster_by else df
     out.write.mode("overwrite").parquet(path)
+    record_schema(df.sparkSession, path, out.schema)
 
 
 def write_partitioned(df: DataFrame, path: str, ts_col: str,
@@ -45,6 +46,7 @@ def write_partitioned(df: DataFrame, path: str, ts_col: str,
     out = df.withColumn(day, F.to_date(F.col(ts_col)))
     out = clustered(out, cluster_by or [], day)
     out.write.mode("overwrite").partitionBy(day).parquet(path)
+    record_schema(df.sparkSession, path, out.schema)
 
 
 def _touched_days(staged: DataFrame, day: str) -> list:
@@ -111,6 +113,7 @@ def _merge_staged(spark: SparkSession, stage: str, target: str, keys: list[str],
         final = clustered(staged, cluster_by, day)
     (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day).parquet(target))
+    record_schema(spark, target, final.schema)
     info = {"days": len(days) if days is not None else None}
     _write_marker(spark, f"{stage}/_COMMITTED", info)
     return info
@@ -236,6 +239,7 @@ def _swap_in(spark: SparkSession, stage: str, target: str, part_col: str,
     merged = clustered(merged, [key] if key else [], part_col)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(target))
+    record_schema(spark, target, merged.schema)
     _write_marker(spark, f"{stage}/_COMMITTED", {"kind": "latest"})
 
 
