@@ -32,7 +32,7 @@ from ..operators.changes import classify_change, cycle_marks, newer_than_mark, p
 from ..operators.rollups import primary_taxon, product_rollups
 from ..operators.versions import latest_per_key
 from ..session import new_work_dir
-from ..sources.readers import Sources, read_table, table_exists
+from ..sources.readers import Sources, read_table, record_schema, table_exists
 from ..sources.sinks import (committed_stages, marker_exists, replay_pending, upsert_latest,
                              upsert_partitioned, write_partitioned)
 from .common import extraction_as_of, open_sources
@@ -266,8 +266,9 @@ def _rebuild_latest(spark: SparkSession, target: str) -> None:
     rows = latest_per_key(_state_rows(read_table(spark, target)), ["listing_id"],
                           ["updated_at"])
     bucket = F.pmod(F.xxhash64("listing_id"), F.lit(LATEST_BUCKETS)).cast("int")
-    rows.withColumn("listing_bucket", bucket).write.mode("overwrite").partitionBy(
-        "listing_bucket").parquet(latest_state_path(target))
+    rows = rows.withColumn("listing_bucket", bucket)
+    rows.write.mode("overwrite").partitionBy("listing_bucket").parquet(latest_state_path(target))
+    record_schema(spark, latest_state_path(target), rows.schema)
 
 
 def load_cycles(spark: SparkSession, src: Sources, target: str, listings: DataFrame,
