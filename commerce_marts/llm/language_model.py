@@ -182,7 +182,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     answers = asked.groupBy("bucket").applyInArrow(count, ANSWERED).repartition("shard")
     cells = meet(answers, hold_out, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     # The cells are bounded by their steps, whatever the corpus, and the model is one row.
-    model = cells.groupBy(F.lit(1)).applyInArrow(fit, "one int, model binary")
+    model = cells.groupBy().applyInArrow(fit, "one int, model binary")
     return meet(answers.withColumn("one", F.lit(1)).join(F.broadcast(model), "one"), score, SCORED)
 
 
