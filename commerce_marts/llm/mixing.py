@@ -46,7 +46,7 @@ def apportion(parties: DataFrame, weight: str, seats: Column, among: list[str])
     there are parties, go to the highest Sainte-Lague quotients weight / (quota + 1/2).
     """
     group = Window.partitionBy(*among)
-    exact = F.col(weight) * F.col("seats") / F.sum(weight).over(group)
+    exact = F.try_divide(F.col(weight) * F.col("seats"), F.sum(weight).over(group))
     order = group.orderBy((F.col(weight) / (F.col("quota") + 0.5)).desc(), F.xxhash64(*parties.columns))
     left = F.col("seats") - F.sum("quota").over(group)
     return parties.withColumn("seats", seats) \
