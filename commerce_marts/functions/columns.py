@@ -55,13 +55,18 @@ def month_start(ts) -> Column:
     return F.trunc(_col(ts), "month")
 
 
+def strip_space(c) -> Column:
+    """Without white space of any kind at either end: tabs and no-break spaces too."""
+    return F.regexp_replace(_col(c), r"(?U)^[\s\u00A0\u2007\u202F]+|[\s\u00A0\u2007\u202F]+$", "")
+
+
 def trim_upper(c) -> Column:
     """Case- and surrounding-space-insensitive text key (inner spaces kept)."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(strip_space(c))
 
 
 def trim_lower(c) -> Column:
-    return F.lower(F.trim(_col(c)))
+    return F.lower(strip_space(c))
 
 
 def whole_seconds_between(start, end) -> Column:

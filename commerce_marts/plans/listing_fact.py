@@ -33,7 +33,7 @@ from ..operators.rollups import primary_taxon, product_rollups
 from ..operators.versions import latest_per_key
 from ..session import new_work_dir
 from ..sources.readers import Sources, read_table, record_schema, table_exists
-from ..sources.sinks import (committed_stages, marker_exists, replay_pending, upsert_latest,
+from ..sources.sinks import (committed_stages, marker_exists, replay_pending, upsert_latest, void_stages,
                              upsert_partitioned, write_partitioned)
 from .common import extraction_as_of, open_sources
 from .dimensions import CALENDAR_END, CALENDAR_START, dim_listing_events_frame
@@ -267,7 +267,8 @@ def _rebuild_latest(spark: SparkSession, target: str) -> None:
                           ["updated_at"])
     bucket = F.pmod(F.xxhash64("listing_id"), F.lit(LATEST_BUCKETS)).cast("int")
     rows = rows.withColumn("listing_bucket", bucket)
-    rows.write.mode("overwrite").partitionBy("listing_bucket").parquet(latest_state_path(target))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("listing_bucket").parquet(latest_state_path(target)))
     record_schema(spark, latest_state_path(target), rows.schema)
 
 
@@ -306,10 +307,14 @@ def load_cycles(spark: SparkSession, src: Sources, target: str, listings: DataFr
 
 
 def full_refresh(spark: SparkSession, src: Sources, target: str, as_of: dt.datetime) -> None:
-    """Rebuild the whole fact as a first load, replacing every day partition."""
+    """Rebuild the whole fact as a first load, replacing every day partition.
+
+    Batches staged before are void: the next load must not add them again.
+    """
     facts = build_cycles(src, src["listings"])
     keyed = with_surrogate_keys(spark, facts, src, as_of)
     write_partitioned(keyed, target, FACT_PARTITION_TS, FACT_CLUSTER)
+    void_stages(spark, f"{target}__staging", f"{latest_state_path(target)}__staging")
     if table_exists(spark, latest_state_path(target)):
         _rebuild_latest(spark, target)
 

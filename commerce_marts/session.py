@@ -24,13 +24,14 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "commerce-marts") -> SparkSession:
-    """Create (or reuse) a session configured for the warehouse jobs."""
+    """Create (or reuse) a session configured for the warehouse jobs.
+
+    Master and shuffle partitions stay as submitted or configured unless given.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
@@ -39,6 +40,10 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
         # than through a parallel listing job (clusters keep the default).
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

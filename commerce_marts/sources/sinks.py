@@ -11,12 +11,18 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .readers import read_table, record_schema, table_exists
 
+#: Folder name of the partition that holds NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def day_column(ts_col: str) -> str:
     return f"{ts_col}_day"
@@ -41,11 +47,12 @@ def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None) -
 
 def write_partitioned(df: DataFrame, path: str, ts_col: str,
                       cluster_by: list[str] | None = None) -> None:
-    """Replace a table partitioned by the calendar day of ``ts_col``."""
+    """Replace a table partitioned by the calendar day of ``ts_col``, days without new rows too."""
     day = day_column(ts_col)
     out = df.withColumn(day, F.to_date(F.col(ts_col)))
     out = clustered(out, cluster_by or [], day)
-    out.write.mode("overwrite").partitionBy(day).parquet(path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(day).parquet(path))
     record_schema(df.sparkSession, path, out.schema)
 
 
@@ -101,7 +108,10 @@ def _merge_staged(spark: SparkSession, stage: str, target: str, keys: list[str],
             _write_marker(spark, f"{stage}/_COMMITTED", {"days": 0})
             return {"days": 0}
         current = read_table(spark, target).where(_day_filter(day, days))
-        kept = current.join(staged.select(*keys).distinct(), keys, "left_anti")
+        # NULL keys match too, or a replayed batch would add its rows a second time.
+        replaced = staged.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+        kept = current.join(replaced, reduce(and_, [
+            F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]), "left_anti")
         merged = kept.unionByName(staged, allowMissingColumns=True)
         # The merged rows are staged too: the target's partitions cannot be
         # read by the job that overwrites them.
@@ -133,7 +143,8 @@ def replay_pending(spark: SparkSession, staging_root: str, target: str) -> int:
                 jvm.org.apache.hadoop.fs.Path(stage + "/_COMMITTED")):
             meta = _read_marker(spark, stage + "/_STAGED")
             if meta.get("kind") == "latest":
-                _swap_in(spark, stage, target, meta["part_col"], meta.get("key"))
+                _swap_in(spark, stage, target, meta["part_col"], meta.get("key"),
+                         meta.get("emptied", []))
             else:
                 _merge_staged(spark, stage, target, meta["keys"], meta["ts_col"],
                               meta["cluster_by"])
@@ -141,6 +152,20 @@ def replay_pending(spark: SparkSession, staging_root: str, target: str) -> int:
     return replayed
 
 
+def void_stages(spark: SparkSession, staging_root: str, follower: str | None = None) -> None:
+    """Mark every staged batch as done, for a target that was rebuilt without them.
+
+    ``follower`` is the staging folder of a table that takes over the same batches.
+    """
+    fs, jvm = _fs(spark, staging_root)
+    root = jvm.org.apache.hadoop.fs.Path(staging_root)
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        name = status.getPath().getName()
+        for folder in filter(None, (staging_root, follower)):
+            if not marker_exists(spark, f"{folder}/{name}/_COMMITTED"):
+                _write_marker(spark, f"{folder}/{name}/_COMMITTED", {"void": True})
+
+
 def committed_stages(spark: SparkSession, staging_root: str) -> list[tuple[str, str]]:
     """``(stage id, stage path)`` of every committed stage, oldest first."""
     fs, jvm = _fs(spark, staging_root)
@@ -223,22 +248,28 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
         merged = latest_per_key(current.unionByName(newest, allowMissingColumns=True),
                                 [key], [version_col])
     else:
-        merged = newest
+        merged, parts = newest, []
     merged.write.mode("overwrite").parquet(f"{stage}/merged")
+    filled = {r[0] for r in read_table(spark, f"{stage}/merged").select(part_col).distinct().collect()}
+    emptied = [NULL_PARTITION if p is None else str(p) for p in parts if p not in filled]
     _write_marker(spark, f"{stage}/_STAGED", {"kind": "latest", "part_col": part_col,
-                                               "key": key})
-    _swap_in(spark, stage, target, part_col, key)
+                                               "key": key, "emptied": emptied})
+    _swap_in(spark, stage, target, part_col, key, emptied)
     return {"batch": batch_id}
 
 
 def _swap_in(spark: SparkSession, stage: str, target: str, part_col: str,
-             key: str | None = None) -> None:
+             key: str | None = None, emptied: Sequence[str] = ()) -> None:
     # Range partitions on (partition, key): each task writes few partition folders,
     # and one large partition still spreads over several tasks.
     merged = read_table(spark, f"{stage}/merged")
     merged = clustered(merged, [key] if key else [], part_col)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(target))
+    # A dynamic overwrite leaves partitions alone that all rows have moved out of.
+    nothing = merged.drop(part_col).limit(0)
+    for value in emptied:
+        nothing.write.mode("overwrite").parquet(f"{target}/{part_col}={value}")
     record_schema(spark, target, merged.schema)
     _write_marker(spark, f"{stage}/_COMMITTED", {"kind": "latest"})
 

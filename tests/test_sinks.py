@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 
 from commerce_marts.sources.readers import read_table
-from commerce_marts.sources.sinks import upsert_latest, upsert_partitioned
+from commerce_marts.sources.sinks import upsert_latest, upsert_partitioned, write_partitioned
 from pyspark.sql import functions as F
 
 D1, D2 = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 2, 10)
@@ -57,3 +57,26 @@ def test_interrupted_swap_is_finished_before_the_next_batch(spark, monkeypatch):
     upsert_latest(spark, third, target, "id", "v", target + "__s", "bucket", bucket)
     rows = {r.id: r.s for r in read_table(spark, target).collect()}
     assert rows == {1: "b", 2: "c"}
+
+
+def test_replaced_table_keeps_no_old_day(spark):
+    target = tempfile.mkdtemp(prefix="sink-") + "/t"
+    for k, day in ((1, D1), (2, D2)):
+        write_partitioned(spark.createDataFrame([(k, day)], "k long, ts timestamp_ntz"), target, "ts")
+    assert [r.k for r in read_table(spark, target).collect()] == [2]
+
+
+def test_replayed_batch_with_null_keys_adds_nothing(spark):
+    target = tempfile.mkdtemp(prefix="sink-") + "/t"
+    batch = spark.createDataFrame([(1, None), (None, D1), (2, D2)], "k long, ts timestamp_ntz")
+    for _ in range(2):
+        upsert_partitioned(spark, batch, target, ["k", "ts"], "ts", target + "__s")
+    assert read_table(spark, target).count() == 3
+
+
+def test_row_that_moves_leaves_no_copy_in_its_old_partition(spark):
+    target = tempfile.mkdtemp(prefix="sink-") + "/t"
+    for version, day in ((D1, "2024-01-01"), (D2, "2024-02-01")):
+        row = spark.createDataFrame([(1, version, day)], "id long, v timestamp_ntz, day_text string")
+        upsert_latest(spark, row, target, "id", "v", target + "__s", "day", F.to_date("day_text"))
+    assert [r.day_text for r in read_table(spark, target).collect()] == ["2024-02-01"]

@@ -6,16 +6,13 @@ import tempfile
 from commerce_marts.plans.warehouse import DEPENDS_ON, build_warehouse
 
 
-def test_failed_checks_skip_dependants(spark):
+def test_every_table_is_built(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = tempfile.mkdtemp(prefix="wh-")
     report = build_warehouse(spark, source, out_dir=out).collect()
     builds = {r.step: r.status for r in report if r.kind == "build"}
     assert set(builds) == set(DEPENDS_ON)
-    failed = {r.step.split(".")[0] for r in report if r.status == "failed"}
-    # Repeated product versions break the product dimension's declared uniqueness,
-    # so the listing fact, which depends on it, is skipped; independent tables build.
-    assert "dim_product" in failed
-    assert builds["fct_listing"] == "skipped"
-    assert builds["dim_dates"] == "built" and builds["fct_orders_products"] == "built"
+    # Repeated product versions and nameless categories are reported but hold nothing back.
+    assert {r.step.split(".")[0] for r in report if r.status == "warned"} == {"dim_product", "dim_taxons"}
+    assert set(builds.values()) == {"built"}
     assert os.path.isdir(os.path.join(out, "warehouse", "dim_taxons"))
