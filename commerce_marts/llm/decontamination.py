@@ -56,10 +56,15 @@ def with_windows(texts: DataFrame) -> DataFrame:
         .drop("one", "two", "four")
 
 
-def slot_pairs(doc_words: str, item_words: str, diagonal: str) -> Column:
-    """The different (value asked, value found) pairs of slots that stand in both texts."""
-    filled = F.transform(item_words, lambda word, i: F.struct(
-        word.alias("asked"), F.get(doc_words, (F.col(diagonal) + i).cast("int")).alias("found")))
+def slot_pairs(doc_words: str, item_words: str, diagonal: str, found: str) -> Column:
+    """The different (value asked, value found) pairs of slots in the windows at ``found``.
+
+    Words outside these windows are not the question's, so their values say nothing.
+    """
+    places = F.array_distinct(F.flatten(F.transform(found, lambda at: F.sequence(at, at + WINDOW - 1))))
+    filled = F.transform(places, lambda i: F.struct(
+        F.get(item_words, i).alias("asked"),
+        F.get(doc_words, (F.col(diagonal) + i).cast("int")).alias("found")))
     return F.array_distinct(F.filter(filled, lambda s: (s["asked"] < "\x04") & (s["found"] < "\x04")))
 
 
@@ -89,8 +94,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .join(windows, "window")
     aligned = stored(
         hits.groupBy("id", "item", "n_windows", (F.col("pos") - F.col("at")).alias("diagonal"))
-        .agg(F.size(F.collect_set("at")).alias("found"))
-        .where(F.col("found") >= min_share * F.col("n_windows")), "leak_candidates")
+        .agg(F.collect_set("at").alias("found"))
+        .where(F.size("found") >= min_share * F.col("n_windows")), "leak_candidates")
 
     slots = F.col("slots")
     one_to_one = (F.size(F.array_distinct(slots["asked"])) == F.size(slots)) \
@@ -98,10 +103,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found_in = stored(texts.join(aligned, "id").withColumn("doc_words", marked_words(F.col("text")))
                       .drop("text"), "leaking_words")
     return found_in.join(items.drop("windows"), "item") \
-        .withColumn("slots", slot_pairs("doc_words", "item_words", "diagonal")) \
+        .withColumn("slots", slot_pairs("doc_words", "item_words", "diagonal", "found")) \
         .where(one_to_one) \
         .groupBy("id", "item").agg(F.max(F.struct(
-            (F.col("found") / F.col("n_windows")).alias("share"), (-F.col("diagonal")).alias("before"),
+            (F.size("found") / F.col("n_windows")).alias("share"), (-F.col("diagonal")).alias("before"),
             F.forall("slots", lambda s: s["asked"] == s["found"]).alias("same_values"))).alias("best")) \
         .select("id", "item", "best.share", (-F.col("best.before")).alias("first_word"), "best.same_values")
 
