@@ -18,6 +18,8 @@ from ..functions.keys import fingerprint_key, surrogate_key
 from ..operators.changes import EVENT_ACTIONS, EVENT_TYPES
 from ..operators.hierarchy import flatten_hierarchy, leaf_flags
 from ..operators.versions import best_version
+from ..sources.readers import read_source
+from ..sources.schemas import OPTION_TYPES, OPTION_VALUES
 from .common import extraction_as_of, open_sources, output_dir, replace_and_read
 
 # Calendar bounds of the date dimension (end excluded).
@@ -280,6 +282,14 @@ def dim_stock_locations(spark: SparkSession, source_dir: str,
                             output_dir(spark, "dim_stock_locations", out_dir))
 
 
+def dim_options(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the option dimension (option values with their types) and return it."""
+    values = read_source(spark, source_dir, "option_values", OPTION_VALUES)
+    types = read_source(spark, source_dir, "option_types", OPTION_TYPES)
+    return replace_and_read(spark, dim_options_frame(values, types),
+                            output_dir(spark, "dim_options", out_dir))
+
+
 def dim_dates(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,
               out_dir: str | None = None) -> DataFrame:
     """Replace the calendar; ``as_of`` defaults to the newest listing extraction."""
@@ -378,6 +388,19 @@ SELECT md5(CAST(id AS VARCHAR)) AS stock_location_sk, id AS stock_location_nk,
 FROM stock_locations
 """
 
+DIM_OPTIONS_SQL = """
+SELECT md5(CAST(v.id AS VARCHAR) || '-' || CAST(t.id AS VARCHAR)) AS option_sk,
+       v.id AS option_value_nk, v.id AS option_value_id, v.code AS option_value_code,
+       v.name AS option_value_name, v.presentation AS option_value_presentation,
+       v.position AS option_value_position, t.id AS option_type_nk, t.id AS option_type_id,
+       t.name AS option_type_name, t.presentation AS option_type_presentation,
+       t.position AS option_type_position, t.website_id, t.name || ': ' || v.name AS option_full_name,
+       t.presentation || ': ' || v.presentation AS option_full_presentation,
+       v.created_at AS option_value_created_at, v.updated_at AS option_value_updated_at,
+       t.created_at AS option_type_created_at, t.updated_at AS option_type_updated_at
+FROM option_values v JOIN option_types t ON t.id = v.option_type_id
+"""
+
 DIM_TAXONS_SQL = """
 WITH RECURSIVE walk(id, k, node_id, node_name, next_parent) AS (
   SELECT id, 0, id, name, parent_id FROM taxons

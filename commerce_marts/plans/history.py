@@ -1,11 +1,14 @@
-"""Type 2 history tables of variants and products (validity intervals per distinct state)."""
+"""Type 2 history tables of variants, products and listings (validity intervals per distinct state)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.columns import both_true
 from ..operators.versions import scd2_history
 from .common import open_sources, output_dir, replace_and_read
+from .listing_fact import fct_listing_first_load
 
 VARIANT_TRACKED = ["product_id", "sku", "barcode", "weight", "height", "width", "depth",
                    "deleted_at"]
@@ -31,6 +34,29 @@ def product_scd2_history(spark: SparkSession, source_dir: str, out_dir: str | No
                             ["id", "valid_from"])
 
 
+def listing_status_intervals(fact: DataFrame) -> DataFrame:
+    """Intervals in which a listing's approved and published flags stay the same.
+
+    ``fact`` is the stored listing fact. Rows of one listing and update time are
+    reduced to the highest state first (published counts after approved, NULL lowest),
+    so repeats of any number reach the ordered comparison as one row.
+    """
+    state = F.max(F.struct("approved", "published")).alias("state")
+    states = fact.where("updated_at is not null").groupBy("listing_id", "updated_at").agg(state) \
+        .select("listing_id", "updated_at", "state.*")
+    hist = scd2_history(states, "listing_id", ["approved", "published"], ["updated_at"], "updated_at")
+    return hist.select("listing_id", "approved", "published",
+                       both_true("approved", "published").alias("is_active"),
+                       "valid_from", "valid_to", "is_current")
+
+
+def listing_status_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the listing fact, replace the status history built from the stored rows, and return it."""
+    fact = fct_listing_first_load(spark, source_dir)
+    return replace_and_read(spark, listing_status_intervals(fact),
+                            output_dir(spark, "fct_listing_scd2", out_dir), ["listing_id", "valid_from"])
+
+
 def _scd2_sql(table: str, tracked: list[str]) -> str:
     cols = ", ".join(tracked)
     same = " AND ".join(f"{c} IS NOT DISTINCT FROM prev_{c}" for c in tracked)
@@ -54,3 +80,20 @@ FROM kept
 
 VARIANT_SCD2_HISTORY_SQL = _scd2_sql("variants", VARIANT_TRACKED)
 PRODUCT_SCD2_HISTORY_SQL = _scd2_sql("products", PRODUCT_TRACKED)
+
+LISTING_STATUS_HISTORY_SQL = """
+WITH states AS (
+  SELECT id AS listing_id, approved, published, updated_at FROM listings WHERE updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, updated_at
+                             ORDER BY approved DESC NULLS LAST, published DESC NULLS LAST) = 1
+), changes AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY listing_id ORDER BY updated_at)
+  QUALIFY lag(updated_at) OVER w IS NULL OR approved IS DISTINCT FROM lag(approved) OVER w
+       OR published IS DISTINCT FROM lag(published) OVER w
+)
+SELECT listing_id, approved, published, coalesce(approved AND published, false) AS is_active,
+       updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+       lead(updated_at) OVER w IS NULL AS is_current
+FROM changes WINDOW w AS (PARTITION BY listing_id ORDER BY updated_at)
+"""

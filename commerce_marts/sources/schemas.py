@@ -95,8 +95,8 @@ WEBSITES = _schema(
     ("order_cancellation_base", S), ("preferences", S), ("created_at", TS),
     ("updated_at", TS))
 
-# Option vocabularies (value and type); the raw replicas do not ship them, so
-# they are supplied by whoever runs the option dimension.
+# Option vocabularies (value and type). Only the option dimension reads them, so a
+# source without them can still build the rest.
 OPTION_TYPES = _schema(
     ("id", L), ("name", S), ("presentation", S), ("position", L), ("website_id", L),
     ("created_at", TS), ("updated_at", TS))
