@@ -13,8 +13,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_work_dir
-from .tables import checkpointed, read_corpus, stored
+from ..session import checkpointed, new_work_dir
+from .tables import read_corpus, stored
 
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 16

@@ -5,7 +5,7 @@ import random
 
 import xxhash
 
-from commerce_marts.llm.components import connected_components
+from commerce_marts.operators.components import connected_components
 from commerce_marts.llm.exact_dedup import exact_duplicates
 from commerce_marts.llm.line_dedup import drop_site_boilerplate, page_text
 from commerce_marts.llm.simhash import fingerprint, fingerprint_links, near_duplicates
