@@ -19,6 +19,7 @@ from .tables import read_corpus, stored
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 16
 READ_AHEAD = 4 << 20
+RANGES_PER_TASK = 16
 #: Equal payloads from this size on are stored once.
 REVISIT_BYTES = 1000
 HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -164,8 +165,11 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = 8 << 20)
     step = F.lit(range_bytes).cast("long")
     ranges = archives.where("bytes > 0").select(
         "path", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, step)).alias("start"))
+    # The rows are few and tiny while their work is not: a stated number of tasks is not merged.
+    n = ranges.count()
+    tasks = max(n // RANGES_PER_TASK, min(n, archives.sparkSession.sparkContext.defaultParallelism), 1)
     dealt = ranges.select("path", "start", F.least(F.col("start") + step, F.col("bytes")).alias("end")) \
-        .repartition(F.col("path"), F.col("start"))
+        .repartitionByRange(tasks, "path", "start")
     return dealt.mapInArrow(run, RECORD)
 
 
