@@ -82,6 +82,15 @@ def test_licences(spark):
     assert set(found) == {1, 5, 6, 8}
 
 
+def test_values_after_a_partial_leak_do_not_count(spark):
+    # Made-up question; the document breaks off after most of it and goes on with other numbers.
+    asked = "a farmer sells 12 eggs on each market day and keeps the rest for the family then counts 30 and 40"
+    found = "a farmer sells 12 eggs on each market day and keeps the rest for the family but paid 12 or 12"
+    items = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    docs = spark.createDataFrame([(7, found)], "doc_id long, text string")
+    assert [(r["id"], r["item"], r["same_values"]) for r in find_leaks(docs, items).collect()] == [(7, 1, True)]
+
+
 def test_leaks_with_other_values(spark):
     question = "A train leaves with Anna and 12 boxes, and after 5 km it has lost 12 boxes. How far did it go?"
     reworded = "Today: a train leaves with Boris and 40 boxes, and after 7 km it has lost 40 boxes. How far did it go? Well."
