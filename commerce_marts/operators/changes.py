@@ -76,7 +76,7 @@ def previous_states(loaded: DataFrame, stored: DataFrame | None, key: str, ts: s
                     ) -> tuple[DataFrame | None, list[str]]:
     """The latest row stored before each cycle, per key: ``(frame, join_keys)``.
 
-    ``stored`` holds the fact's existing rows. Within one call, rows loaded by
+    ``stored`` holds the fact's existing rows of the loaded keys. Within one call, rows loaded by
     earlier cycles count as stored for later cycles; every loaded row is newer
     than all rows stored before its cycle, so the latest earlier state is the
     last row of the most recent earlier cycle that touched the key. States are
@@ -88,8 +88,7 @@ def previous_states(loaded: DataFrame, stored: DataFrame | None, key: str, ts: s
     order = F.struct(F.col(ts).alias("t"))
     hist = None
     if stored is not None:
-        hist = (stored.join(loaded.select(key).distinct(), key, "left_semi")
-                .groupBy(key).agg(F.max_by(state, order).alias("_state")))
+        hist = stored.groupBy(key).agg(F.max_by(state, order).alias("_state"))
     if not multi_cycle:
         if hist is None:
             return None, [key]

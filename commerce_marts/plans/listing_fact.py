@@ -32,9 +32,9 @@ from ..operators.changes import classify_change, cycle_marks, newer_than_mark, p
 from ..operators.rollups import primary_taxon, product_rollups
 from ..operators.versions import latest_per_key
 from ..session import new_work_dir
-from ..sources.readers import Sources, read_table, record_schema, table_exists
-from ..sources.sinks import (committed_stages, marker_exists, replay_pending, upsert_latest, void_stages,
-                             upsert_partitioned, write_partitioned)
+from ..sources.readers import Sources, folder_names, read_table, recorded_schema, table_exists
+from ..sources.sinks import (last_stage, marker_exists, replay_pending, upsert_partitioned, void_stages,
+                             write_marker, write_partitioned, write_table)
 from .common import extraction_as_of, open_sources
 from .dimensions import CALENDAR_END, CALENDAR_START, dim_listing_events_frame
 from .listings import LISTING_PRIMARY_TAXON_SQL, PRODUCT_ROLLUPS_SQL
@@ -144,6 +144,13 @@ def fact_inputs(src: Sources, batch: DataFrame | None = None) -> tuple[DataFrame
     return attrs, primary
 
 
+def newer_than(listings: DataFrame, mark: dt.datetime | None) -> DataFrame:
+    """Listing versions updated after ``mark``, by a literal bound that reaches the scan."""
+    if mark is None:
+        return listings
+    return listings.where(F.col("updated_at") > F.lit(mark).cast("timestamp_ntz"))
+
+
 def build_cycles(src: Sources, listings: DataFrame, stored: DataFrame | None = None,
                  stored_mark=None, cycle_col: str | None = None) -> DataFrame:
     """Classified fact rows for one or more load cycles over ``listings``.
@@ -153,10 +160,14 @@ def build_cycles(src: Sources, listings: DataFrame, stored: DataFrame | None = N
     rows and ``stored_mark`` their greatest ``updated_at`` (None: first load).
     """
     multi = cycle_col is not None
-    rows = listings.withColumn("_cycle", F.col(cycle_col).cast("long") if multi else F.lit(1))
-    if multi or stored_mark is not None:
+    rows = newer_than(listings, stored_mark).withColumn(
+        "_cycle", F.col(cycle_col).cast("long") if multi else F.lit(1))
+    if multi:
         marks = cycle_marks(rows, stored_mark, "updated_at", "_cycle")
         rows = newer_than_mark(rows, marks, "updated_at", "_cycle")
+    if stored is not None:
+        stored = stored.join(rows.select(F.col("id").alias("listing_id")).distinct(), "listing_id",
+                             "left_semi")
     attrs, primary = fact_inputs(src, rows if stored is not None else None)
     facts = attach_attributes(rows.drop(cycle_col) if multi else rows, attrs, primary)
     prev, keys = previous_states(facts, stored, "listing_id", "updated_at", "_cycle",
@@ -220,56 +231,60 @@ def with_surrogate_keys(spark: SparkSession, facts: DataFrame, src: Sources,
     return audit_columns(keyed, as_of)
 
 
-# Latest stored state per listing, kept beside the fact: one row per listing, spread
-# over hash buckets of the listing id (a batch rewrites only the buckets it touches).
-LATEST_BUCKETS = 32
+# States of the listings, kept in generations: a folder ``base`` with one row per listing
+# and one folder per batch since. A batch only adds its own folder; after so many batches
+# the next generation starts with a new base.
+BATCHES_PER_GENERATION = 50
 
 
-def latest_state_path(target: str) -> str:
-    return f"{target}__latest"
+def states_path(target: str) -> str:
+    """Inside the fact's folder, hidden from its readers: replacing the fact drops its states."""
+    return f"{target}/_states"
 
 
 def _state_rows(facts: DataFrame) -> DataFrame:
-    return facts.select("listing_id", "updated_at", *[c for c in STATE_COLUMNS])
+    return facts.select("listing_id", "updated_at", *STATE_COLUMNS)
 
 
-def _apply_to_latest(spark: SparkSession, facts: DataFrame, target: str, stage_id: str) -> None:
-    upsert_latest(spark, _state_rows(facts), latest_state_path(target), "listing_id",
-                  "updated_at", f"{latest_state_path(target)}__staging", "listing_bucket",
-                  F.pmod(F.xxhash64("listing_id"), F.lit(LATEST_BUCKETS)).cast("int"),
-                  batch_id=stage_id)
+def _state_folders(spark: SparkSession, target: str) -> tuple[int, list[str]]:
+    """The newest generation with a finished base, and its finished folders; (0, []) without one."""
+    root = states_path(target)
+    for generation in sorted(map(int, folder_names(spark, root)), reverse=True):
+        folders = [f"{root}/{generation}/{name}" for name in folder_names(spark, f"{root}/{generation}")]
+        if marker_exists(spark, f"{root}/{generation}/base/_SUCCESS"):
+            return generation, [f for f in folders if marker_exists(spark, f"{f}/_SUCCESS")]
+    return 0, []
 
 
-def catch_up_latest(spark: SparkSession, target: str) -> None:
-    """Bring the latest-state table level with every committed batch of the fact.
+def _start_generation(rows: DataFrame, target: str, generation: int) -> None:
+    latest_per_key(_state_rows(rows), ["listing_id"], ["updated_at"]).write.mode("overwrite").parquet(
+        f"{states_path(target)}/{generation}/base")
 
-    A batch commits to the fact first and to the latest-state table second; a
-    crash in between leaves the second step to this catch-up. A fact without
-    a latest-state table (after a first load or a full build) gets one built
-    from it, once.
+
+def listing_states(spark: SparkSession, target: str) -> DataFrame | None:
+    """States of all stored listings, level with every committed batch; None without a fact.
+
+    The newest row of a listing counts. A batch commits to the fact first, so one cut
+    short before its states were added is caught up here; adding one twice changes nothing. A fact without states (after
+    a first load) gets them from its rows, once.
     """
-    latest = latest_state_path(target)
     if not table_exists(spark, target):
-        return
-    if not table_exists(spark, latest):
-        _rebuild_latest(spark, target)
-        return
-    # Batches commit one at a time and each run applies its own batch right after
-    # committing it, so only the most recent committed batch can be missing here.
-    for stage_id, stage in committed_stages(spark, f"{target}__staging")[-1:]:
-        applied = marker_exists(spark, f"{latest}__staging/{stage_id}/_COMMITTED")
-        if not applied and table_exists(spark, f"{stage}/batch"):
-            _apply_to_latest(spark, read_table(spark, f"{stage}/batch"), target, stage_id)
-
-
-def _rebuild_latest(spark: SparkSession, target: str) -> None:
-    rows = latest_per_key(_state_rows(read_table(spark, target)), ["listing_id"],
-                          ["updated_at"])
-    bucket = F.pmod(F.xxhash64("listing_id"), F.lit(LATEST_BUCKETS)).cast("int")
-    rows = rows.withColumn("listing_bucket", bucket)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("listing_bucket").parquet(latest_state_path(target)))
-    record_schema(spark, latest_state_path(target), rows.schema)
+        return None
+    generation, folders = _state_folders(spark, target)
+    batch = last_stage(spark, f"{target}__staging")
+    if not folders:
+        _start_generation(read_table(spark, target), target, 1)
+    elif batch and f"{states_path(target)}/{generation}/{batch}" not in folders:
+        _add_states(spark, target, batch)
+    elif len(folders) > BATCHES_PER_GENERATION:
+        _start_generation(spark.read.parquet(*folders), target, generation + 1)
+    return spark.read.parquet(*_state_folders(spark, target)[1])
+
+
+def _add_states(spark: SparkSession, target: str, batch: str) -> None:
+    generation, _ = _state_folders(spark, target)
+    _state_rows(read_table(spark, f"{target}__staging/{batch}/batch")).write.mode("overwrite").parquet(
+        f"{states_path(target)}/{generation}/{batch}")
 
 
 def load_cycles(spark: SparkSession, src: Sources, target: str, listings: DataFrame,
@@ -277,46 +292,44 @@ def load_cycles(spark: SparkSession, src: Sources, target: str, listings: DataFr
                 batch_id: str | None = None) -> dict:
     """One incremental load of the stored fact (one or several ordered cycles).
 
-    Finishes any staged but uncommitted batch first, so the high-water mark is
-    only ever raised by committed rows. A missing or empty target is a first
-    load. The mark and each listing's previous state come from the latest-state
-    table (one row per listing) rather than the whole fact history, so a cycle
-    costs in proportion to its batch. Rows are upserted on
-    ``(listing_id, updated_at)``; only the touched day partitions are rewritten.
+    Finishes a staged but uncommitted batch first, so the high-water mark is
+    only ever raised by committed rows. The mark and each listing's previous
+    state come from the states kept beside the fact, and the new listing versions
+    are copied once, so a cycle costs in proportion to its batch. Rows are upserted
+    on ``(listing_id, updated_at)``; only the touched day partitions are rewritten.
+
+    A missing target, or one whose first write was cut short, is written whole and once.
     """
     staging = f"{target}__staging"
+    batch_id = batch_id or uuid.uuid4().hex[:12]
+    if recorded_schema(spark, target) is None:
+        replace_fact(spark, src, target, listings, as_of, cycle_col)
+        write_marker(spark, f"{staging}/{batch_id}/_COMMITTED", {"days": None})
+        return {"days": None}
     replay_pending(spark, staging, target)
-    catch_up_latest(spark, target)
-    stored, mark = None, None
-    if table_exists(spark, latest_state_path(target)):
-        stored = read_table(spark, latest_state_path(target))
-        mark = stored.agg(F.max("updated_at")).first()[0]
-        if mark is None and stored.isEmpty():
-            stored = None
-    facts = build_cycles(src, listings, stored, mark, cycle_col)
+    states, mark = listing_states(spark, target), None
+    if states is not None:
+        mark = states.agg(F.max("updated_at")).first()[0]
+        write_table(newer_than(listings, mark), f"{staging}/{batch_id}/listings")
+        listings = read_table(spark, f"{staging}/{batch_id}/listings")
+    facts = build_cycles(src, listings, states, mark, cycle_col)
     keyed = with_surrogate_keys(spark, facts, src, as_of)
-    batch_id = batch_id or uuid.uuid4().hex[:12]
     info = upsert_partitioned(spark, keyed, target, FACT_KEYS, FACT_PARTITION_TS, staging,
                               FACT_CLUSTER, batch_id)
-    if stored is not None:
-        # A first load leaves the latest-state table to the next incremental run,
-        # which builds it from the fact once.
-        _apply_to_latest(spark, read_table(spark, f"{staging}/{batch_id}/batch"), target,
-                         batch_id)
+    if states is not None:
+        _add_states(spark, target, batch_id)
     return info
 
 
-def full_refresh(spark: SparkSession, src: Sources, target: str, as_of: dt.datetime) -> None:
-    """Rebuild the whole fact as a first load, replacing every day partition.
+def replace_fact(spark: SparkSession, src: Sources, target: str, listings: DataFrame,
+                 as_of: dt.datetime, cycle_col: str | None = None) -> None:
+    """Write the whole fact as a first load of ``listings``, replacing every day partition.
 
     Batches staged before are void: the next load must not add them again.
     """
-    facts = build_cycles(src, src["listings"])
-    keyed = with_surrogate_keys(spark, facts, src, as_of)
+    keyed = with_surrogate_keys(spark, build_cycles(src, listings, cycle_col=cycle_col), src, as_of)
+    void_stages(spark, f"{target}__staging")
     write_partitioned(keyed, target, FACT_PARTITION_TS, FACT_CLUSTER)
-    void_stages(spark, f"{target}__staging", f"{latest_state_path(target)}__staging")
-    if table_exists(spark, latest_state_path(target)):
-        _rebuild_latest(spark, target)
 
 
 def read_fact(spark: SparkSession, target: str) -> DataFrame:
@@ -343,7 +356,7 @@ def fct_listing_full_refresh(spark: SparkSession, source_dir: str,
     src = open_sources(spark, source_dir)
     as_of = as_of or extraction_as_of(src["listings"])
     target = target or new_work_dir(spark, "fct_listing") + "/fct_listing"
-    full_refresh(spark, src, target, as_of)
+    replace_fact(spark, src, target, src["listings"], as_of)
     return read_fact(spark, target)
 
 

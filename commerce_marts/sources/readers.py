@@ -106,18 +106,17 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> Dat
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder but for hidden ones; a missing folder has none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists and holds at least one data file or partition."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return False
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
+    return bool(folder_names(spark, path))
 
 
 def seed_load(spark: SparkSession, path: str, schema: T.StructType,

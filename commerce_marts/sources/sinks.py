@@ -22,6 +22,8 @@ from .readers import read_table, record_schema, table_exists
 
 #: Folder name of the partition that holds NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: File in a staging folder that names its newest batch.
+PROGRESS_FILE = "_LAST"
 
 
 def day_column(ts_col: str) -> str:
@@ -88,13 +90,13 @@ def upsert_partitioned(spark: SparkSession, batch: DataFrame, target: str, keys:
       4. a commit marker is written. :func:`replay_pending` finishes any batch
          with steps 1-2 done but no marker before new work starts.
     """
+    replay_pending(spark, staging_root, target)
     day = day_column(ts_col)
     batch_id = batch_id or uuid.uuid4().hex[:12]
     stage = f"{staging_root}/{batch_id}"
     batch.withColumn(day, F.to_date(F.col(ts_col))).write.mode("overwrite").parquet(
         f"{stage}/batch")
-    _write_marker(spark, f"{stage}/_STAGED", {"keys": keys, "ts_col": ts_col,
-                                               "cluster_by": cluster_by or []})
+    _mark_staged(spark, stage, {"keys": keys, "ts_col": ts_col, "cluster_by": cluster_by or []})
     return _merge_staged(spark, stage, target, keys, ts_col, cluster_by or [])
 
 
@@ -129,55 +131,38 @@ def _merge_staged(spark: SparkSession, stage: str, target: str, keys: list[str],
     return info
 
 
+def last_stage(spark: SparkSession, staging_root: str) -> str | None:
+    """Name of the newest staged batch, from one small file, however many batches came before."""
+    progress = f"{staging_root}/{PROGRESS_FILE}"
+    return _read_marker(spark, progress)["stage"] if marker_exists(spark, progress) else None
+
+
+def _mark_staged(spark: SparkSession, stage: str, meta: dict) -> None:
+    root, name = stage.rsplit("/", 1)
+    _write_marker(spark, f"{stage}/_STAGED", meta)
+    _write_marker(spark, f"{root}/{PROGRESS_FILE}", {"stage": name})
+
+
 def replay_pending(spark: SparkSession, staging_root: str, target: str) -> int:
-    """Finish every staged but uncommitted upsert under ``staging_root``."""
-    fs, jvm = _fs(spark, staging_root)
-    root = jvm.org.apache.hadoop.fs.Path(staging_root)
-    if not fs.exists(root):
-        return 0
-    replayed = 0
-    statuses = sorted(fs.listStatus(root), key=lambda s: s.getModificationTime())
-    for status in statuses:
-        stage = status.getPath().toString()
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(stage + "/_STAGED")) and not fs.exists(
-                jvm.org.apache.hadoop.fs.Path(stage + "/_COMMITTED")):
-            meta = _read_marker(spark, stage + "/_STAGED")
-            if meta.get("kind") == "latest":
-                _swap_in(spark, stage, target, meta["part_col"], meta.get("key"),
-                         meta.get("emptied", []))
-            else:
-                _merge_staged(spark, stage, target, meta["keys"], meta["ts_col"],
-                              meta["cluster_by"])
-            replayed += 1
-    return replayed
-
-
-def void_stages(spark: SparkSession, staging_root: str, follower: str | None = None) -> None:
-    """Mark every staged batch as done, for a target that was rebuilt without them.
-
-    ``follower`` is the staging folder of a table that takes over the same batches.
+    """Finish the newest staged batch if it is uncommitted.
+
+    Every upsert does this first, so no older batch can be pending.
     """
-    fs, jvm = _fs(spark, staging_root)
-    root = jvm.org.apache.hadoop.fs.Path(staging_root)
-    for status in fs.listStatus(root) if fs.exists(root) else []:
-        name = status.getPath().getName()
-        for folder in filter(None, (staging_root, follower)):
-            if not marker_exists(spark, f"{folder}/{name}/_COMMITTED"):
-                _write_marker(spark, f"{folder}/{name}/_COMMITTED", {"void": True})
-
-
-def committed_stages(spark: SparkSession, staging_root: str) -> list[tuple[str, str]]:
-    """``(stage id, stage path)`` of every committed stage, oldest first."""
-    fs, jvm = _fs(spark, staging_root)
-    root = jvm.org.apache.hadoop.fs.Path(staging_root)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in sorted(fs.listStatus(root), key=lambda st: st.getModificationTime()):
-        path = status.getPath()
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path.toString() + "/_COMMITTED")):
-            out.append((path.getName(), path.toString()))
-    return out
+    name = last_stage(spark, staging_root)
+    if name is None or marker_exists(spark, f"{staging_root}/{name}/_COMMITTED"):
+        return 0
+    stage = f"{staging_root}/{name}"
+    meta = _read_marker(spark, f"{stage}/_STAGED")
+    if meta.get("kind") == "latest":
+        _swap_in(spark, stage, target, meta["part_col"], meta.get("key"), meta.get("emptied", []))
+    else:
+        _merge_staged(spark, stage, target, meta["keys"], meta["ts_col"], meta["cluster_by"])
+    return 1
+
+
+def void_stages(spark: SparkSession, staging_root: str) -> None:
+    """Forget the staged batches of a target that is rebuilt without them."""
+    _write_marker(spark, f"{staging_root}/{PROGRESS_FILE}", {"stage": None})
 
 
 def _fs(spark: SparkSession, path: str):
@@ -252,8 +237,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
     merged.write.mode("overwrite").parquet(f"{stage}/merged")
     filled = {r[0] for r in read_table(spark, f"{stage}/merged").select(part_col).distinct().collect()}
     emptied = [NULL_PARTITION if p is None else str(p) for p in parts if p not in filled]
-    _write_marker(spark, f"{stage}/_STAGED", {"kind": "latest", "part_col": part_col,
-                                               "key": key, "emptied": emptied})
+    _mark_staged(spark, stage, {"kind": "latest", "part_col": part_col, "key": key, "emptied": emptied})
     _swap_in(spark, stage, target, part_col, key, emptied)
     return {"batch": batch_id}
 

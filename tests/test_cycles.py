@@ -1,15 +1,18 @@
 """Several ordered load cycles in one pass equal the same cycles loaded one at a time."""
 
 import datetime as dt
-from collections import Counter
+import os
 import tempfile
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from commerce_marts.plans.listing_fact import FACT_COLUMNS, build_cycles, load_cycles, read_fact
+from commerce_marts.plans import listing_fact
+from commerce_marts.plans.listing_fact import (FACT_COLUMNS, build_cycles, load_cycles, newer_than, read_fact,
+                                               replace_fact)
 from commerce_marts.sources import schemas as S
-from commerce_marts.sources.readers import Sources
+from commerce_marts.sources.readers import Sources, folder_names, read_source
 
 
 def _t(day, hour=0):
@@ -129,3 +132,40 @@ def test_crash_after_staging_is_finished_by_the_next_run(spark, monkeypatch):
     # The next run first finishes the staged batch, then finds nothing newer.
     load_cycles(spark, src, crashed, listings, as_of)
     assert _rows(read_fact(spark, crashed)) == _rows(read_fact(spark, clean))
+
+
+def test_replaced_fact_forgets_states_and_staged_batches(spark):
+    src = _sources(spark)
+    target = tempfile.mkdtemp(prefix="cycles-") + "/fact"
+    as_of = dt.datetime(2024, 2, 1)
+    day = F.dayofmonth("_airbyte_extracted_at")
+    for last in (1, 4):
+        load_cycles(spark, src, target, src["listings"].where(day <= last), as_of)
+    replace_fact(spark, src, target, src["listings"].where(day == 1), as_of)
+    load_cycles(spark, src, target, src["listings"].where(day <= 2), as_of)
+
+    expected = tempfile.mkdtemp(prefix="cycles-") + "/fact"
+    for last in (1, 2):
+        load_cycles(spark, src, expected, src["listings"].where(day <= last), as_of)
+    assert _rows(read_fact(spark, target)) == _rows(read_fact(spark, expected))
+
+
+def test_states_start_anew_after_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(listing_fact, "BATCHES_PER_GENERATION", 1)
+    src = _sources(spark)
+    target = tempfile.mkdtemp(prefix="cycles-") + "/fact"
+    day = F.dayofmonth("_airbyte_extracted_at")
+    for last in range(1, 5):
+        load_cycles(spark, src, target, src["listings"].where(day == last), dt.datetime(2024, 2, 1))
+    newest = {r.listing_id: r.t for r in read_fact(spark, target).groupBy("listing_id")
+              .agg(F.max("updated_at").alias("t")).collect()}
+    states = listing_fact.listing_states(spark, target)
+    assert {r.listing_id: r.t for r in states.groupBy("listing_id")
+            .agg(F.max("updated_at").alias("t")).collect()} == newest
+    assert "2" in folder_names(spark, listing_fact.states_path(target))
+
+
+def test_mark_reaches_the_scan(spark):
+    listings = read_source(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "listings")
+    plan = newer_than(listings, dt.datetime(2025, 1, 1))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(updated_at,2025-01-01T00:00" in plan
