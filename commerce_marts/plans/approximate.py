@@ -1,80 +1,40 @@
 """Approximate reports for large volumes: distinct customers, price quantiles, heavy hitters.
 
-Each uses a mergeable sketch computed per partition and merged after the
-shuffle, so the cost is one pass over the data and a shuffle of small sketches:
-
-* distinct counts use a bottom-k (KMV) sketch of 64-bit hashes, exact for small groups;
-* quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``), which
-  returns values present in the data;
-* heavy hitters use a Misra-Gries summary per partition (vectorised with
-  pandas), whose counters underestimate by at most ``rows / (capacity + 1)``;
-  summaries of all partitions are summed per key, so the total error stays
-  below ``n / (capacity + 1)``.
+Each uses one of Spark's mergeable sketches, computed per partition and merged after the
+shuffle, so the cost is one pass over the data and a shuffle of small sketches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import month_start, trim_upper
 from ..functions.dates import date_spine
 from .common import open_sources
 
-# Hashes kept per group by the distinct-count sketch (exact below this many).
-DISTINCT_SKETCH_SIZE = 2048
+# Log2 of the hashes kept by the distinct-count sketch: exact for up to 4,096 values,
+# with a relative standard error of 1.6% beyond.
+DISTINCT_SKETCH_BITS = 12
 # Rank accuracy of the quantile sketch: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Counters kept per partition by the heavy-hitter summary.
-HEAVY_HITTER_CAPACITY = 2_000
+# Values tracked by the heavy-hitter sketch: counts are off by at most 0.03% of the rows.
+HEAVY_HITTER_CAPACITY = 10_000
 
 
-def distinct_estimate(df: DataFrame, keys: list, value: str, k: int = DISTINCT_SKETCH_SIZE
-                      ) -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per group: a bottom-k (KMV) sketch.
-
-    Values are hashed to 64 bits and each group keeps its ``k`` smallest
-    distinct hashes. ``dense_rank() <= k`` is planned as a partial group limit
-    before the shuffle, so no group ever moves more than ``k`` hashes per input
-    partition, however large it is. A group with fewer than ``k`` distinct
-    hashes is counted exactly; otherwise the estimate is ``(k - 1) / u_k``,
-    where ``u_k`` is the k-th smallest hash scaled to [0, 1) (relative
-    standard error about ``1 / sqrt(k - 2)``).
-    """
-    names = [f"_g{i}" for i in range(len(keys))]
-    hashed = df.where(F.col(value).isNotNull()).select(
-        *[kc.alias(n) for kc, n in zip(keys, names)], F.xxhash64(value).alias("_h"))
-    w = Window.partitionBy(*names).orderBy("_h")
-    smallest = hashed.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
-    sketch = smallest.groupBy(*names).agg(F.countDistinct("_h").alias("_d"),
-                                          F.max("_h").alias("_hk"))
-    scaled = (F.col("_hk").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    estimate = F.when(F.col("_d") < k, F.col("_d")).otherwise(
-        F.round(F.lit(k - 1) / scaled)).cast("long")
-    return sketch.select(*names, estimate.alias("estimate"))
+def distinct_estimate(value: str) -> Column:
+    """Estimated number of distinct non-NULL values: a theta sketch per group."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, DISTINCT_SKETCH_BITS))
 
 
 def approx_customers_per_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct registered customers per store and month, with exact row counts.
-
-    Exact below the sketch size; beyond it a bottom-k estimate whose cost per
-    group is bounded by the sketch size, not by the group's order volume.
-    """
+    """Estimated distinct registered customers per store and month, with exact row counts."""
     orders = open_sources(spark, source_dir)["shop_orders"]
-    keys = [F.col("store_id"), month_start("created_at")]
-    rows = orders.groupBy(keys[0].alias("_g0"), keys[1].alias("_g1")).agg(
-        F.count(F.lit(1)).alias("order_rows"))
-    customers = distinct_estimate(orders, keys, "user_id")
-    joined = rows.join(customers, [rows["_g0"].eqNullSafe(customers["_g0"]),
-                                   rows["_g1"].eqNullSafe(customers["_g1"])], "left")
-    return joined.select(rows["_g0"].alias("store_id"), rows["_g1"].alias("month"),
-                         "order_rows",
-                         F.coalesce(F.col("estimate"), F.lit(0)).cast("long")
-                         .alias("customers_estimate"))
+    return orders.groupBy("store_id", month_start("created_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.coalesce(distinct_estimate("user_id"), F.lit(0)).cast("long").alias("customers_estimate"))
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,32 +49,14 @@ def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
                         for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["key"].value_counts(), fill_value=0)
-            if len(counts) > capacity:
-                counts = counts.sort_values(ascending=False)
-                cut = counts.iloc[capacity]
-                counts = counts.iloc[:capacity] - cut
-                counts = counts[counts > 0]
-        yield pd.DataFrame({"key": counts.index.astype("int64"),
-                            "count": counts.values.astype("int64")})
-
-    return summarise
-
-
 def heavy_hitters(df: DataFrame, key: str, k: int,
                   capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
     """Approximate top-``k`` values of ``key`` with estimated counts, in one pass."""
-    summaries = df.select(F.col(key).alias("key")).mapInPandas(
-        _misra_gries(capacity), "key long, count long")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("estimate"))
-    top = merged.orderBy(F.desc("estimate"), F.asc("key")).limit(k)
-    w = Window.orderBy(F.desc("estimate"), F.asc("key"))
+    top = df.agg(F.expr(f"approx_top_k(`{key}`, {int(k)}, {int(capacity)})").alias("top")) \
+        .select(F.inline("top"))
+    w = Window.orderBy(F.desc("count"), F.asc("item"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"),
-                      F.col("key").alias(key), F.col("estimate").cast("long"))
+                      F.col("item").alias(key), F.col("count").cast("long").alias("estimate"))
 
 
 def approx_top_listed_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:

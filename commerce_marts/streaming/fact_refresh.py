@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.common import extraction_as_of
-from ..plans.dimensions import (dim_stock_locations_frame, dim_stores_frame, dim_taxons_frame,
-                                dim_vendors_frame, dim_websites_frame)
+from ..plans.dimensions import (dim_product_frame, dim_stock_locations_frame, dim_stores_frame,
+                                dim_taxons_frame, dim_variants_frame, dim_vendors_frame, dim_websites_frame)
 from ..plans.listing_fact import load_cycles
 from ..sources.readers import Sources
 from ..sources.schemas import LISTINGS
@@ -37,6 +37,8 @@ def refresh_lookup_dimensions(src: Sources, warehouse: str, as_of: dt.datetime)
     write_table(dim_stock_locations_frame(src["stock_locations"]),
                 f"{warehouse}/dim_stock_locations")
     write_table(dim_taxons_frame(src["taxons"]), f"{warehouse}/dim_taxons")
+    write_table(dim_product_frame(src["products"]), f"{warehouse}/dim_product")
+    write_table(dim_variants_frame(src["variants"]), f"{warehouse}/dim_variants")
     write_table(dim_stores_frame(src["shop_orders"], src["products"], as_of),
                 f"{warehouse}/dim_stores", ["store_nk"])
 
@@ -65,7 +67,7 @@ def start_fact_refresh(spark: SparkSession, source_dir: str, landing_dir: str, w
         if marker_exists(spark, f"{staging}/epoch-{batch_id}/_COMMITTED"):
             return
         src = Sources(spark, source_dir)
-        stamp = as_of or extraction_as_of(src["listings"])
+        stamp = as_of or extraction_as_of(batch)
         refresh_lookup_dimensions(src, warehouse, stamp)
         load_cycles(spark, src, target, extraction_day_cycle(batch), stamp,
                     cycle_col="_extract_day", batch_id=f"epoch-{batch_id}")

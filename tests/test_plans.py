@@ -40,11 +40,11 @@ def test_top_k_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_distinct_sketch_limits_before_the_shuffle(spark):
+def test_distinct_sketch_is_built_before_the_shuffle(spark):
     from commerce_marts.plans import approximate
     df = approximate.approx_customers_per_store_month(
         spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
-    assert "WindowGroupLimit" in _plan(df)
+    assert "partial_theta_sketch_agg" in _plan(df)
 
 
 def test_distinct_sketch_estimates_large_groups(spark):
@@ -52,7 +52,7 @@ def test_distinct_sketch_estimates_large_groups(spark):
     from commerce_marts.plans.approximate import distinct_estimate
     # 50,000 distinct values in one group, each repeated: far above the sketch size.
     df = spark.range(200_000).select(F.lit(1).alias("g"), (F.col("id") % 50_000).alias("v"))
-    est = distinct_estimate(df, [F.col("g")], "v").collect()[0].estimate
+    est = df.groupBy("g").agg(distinct_estimate("v").alias("estimate")).collect()[0].estimate
     assert abs(est - 50_000) <= 0.10 * 50_000
 
 
