@@ -244,7 +244,7 @@ def declared_checks(tables: dict[str, DataFrame]) -> DataFrame | None:
     for (table, col), values in ACCEPTED_VALUES.items():
         if table in tables:
             bad = check_accepted_values(tables[table], col, values).agg(
-                F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures"))
+                F.count(F.lit(1)).alias("failures"))
             rows.append(bad.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                                    F.lit("accepted_values").alias("test"), "failures"))
     if not rows:

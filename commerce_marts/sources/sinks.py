@@ -17,6 +17,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .readers import read_table, record_schema, table_exists
 
@@ -258,11 +259,10 @@ def _swap_in(spark: SparkSession, stage: str, target: str, part_col: str,
     _write_marker(spark, f"{stage}/_COMMITTED", {"kind": "latest"})
 
 
-def set_table_comments(spark: SparkSession, table: str, table_doc: str,
-                       column_docs: dict[str, str]) -> None:
-    """Store table and column descriptions with a catalog table."""
-    quoted = table_doc.replace("'", "\\'")
-    spark.sql(f"COMMENT ON TABLE {table} IS '{quoted}'")
-    for col, doc in column_docs.items():
-        doc_q = doc.replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {table} ALTER COLUMN `{col}` COMMENT '{doc_q}'")
+def describe_table(spark: SparkSession, path: str, text: str, columns: dict[str, str]) -> None:
+    """Store a table's description beside its data, and its columns' as comments of the recorded schema."""
+    schema = read_table(spark, path).schema
+    record_schema(spark, path, T.StructType([
+        T.StructField(f.name, f.dataType, f.nullable, f.metadata | (
+            {"comment": columns[f.name]} if f.name in columns else {})) for f in schema]))
+    _write_marker(spark, f"{path}/_description.json", {"description": text})
