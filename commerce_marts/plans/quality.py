@@ -65,23 +65,32 @@ def check_accepted_values(df: DataFrame, col: str, values: list) -> DataFrame:
 
 def check_relationship(fact: DataFrame, fk: str, dim_keys: DataFrame, dim_name: str
                        ) -> DataFrame:
-    """One row: fact rows with a NULL key, and rows whose key has no dimension row.
+    """:func:`check_relationships` for one foreign key."""
+    return check_relationships(fact, {fk: (dim_name, dim_keys)})
 
-    The fact is first reduced to one row per key value (partial aggregate), so
-    the anti-join moves only distinct keys, never the fact's rows.
+
+def check_relationships(fact: DataFrame, dims: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Per foreign key: fact rows with a NULL key, and rows whose key has no dimension row.
+
+    ``dims`` maps a key column to the dimension's name and a frame of its keys. All
+    keys are counted in one pass over the fact, which leaves one row per key value
+    (partial aggregate), so the join moves only distinct keys, never the fact's rows.
     """
-    per_key = fact.groupBy(F.col(fk).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    known = dim_keys.select(F.col(dim_keys.columns[0]).alias("_k")).distinct() \
-        .withColumn("_hit", F.lit(True))
-    flagged = per_key.join(known, "_k", "left")
+    row = "fk_column string, dimension string, _k string, _n long"
+    # Rows that count nothing keep every key in the report of an empty fact.
+    none = fact.sparkSession.createDataFrame([(fk, name, None, 0) for fk, (name, _) in dims.items()], row)
+    per_key = fact.select(F.inline(F.array(*[
+        F.struct(F.lit(fk).alias("fk_column"), F.lit(name).alias("dimension"),
+                 F.col(fk).cast("string").alias("_k")) for fk, (name, _) in dims.items()]))) \
+        .groupBy("fk_column", "dimension", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    known = _union([keys.select(F.lit(fk).alias("fk_column"), F.col(keys.columns[0]).cast("string").alias("_k"))
+                    for fk, (_, keys) in dims.items()]).distinct().withColumn("_hit", F.lit(True))
     orphan = F.col("_k").isNotNull() & F.col("_hit").isNull()
-    sums = flagged.agg(
-        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0))
-        .cast("long").alias("null_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long")
-        .alias("orphan_rows"))
-    return sums.select(F.lit(fk).alias("fk_column"), F.lit(dim_name).alias("dimension"),
-                       "null_rows", "orphan_rows", (F.col("orphan_rows") == 0).alias("passed"))
+    return per_key.unionByName(none).join(known, ["fk_column", "_k"], "left") \
+        .groupBy("fk_column", "dimension").agg(
+            F.sum(F.when(F.col("_k").isNull(), F.col("_n")).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(orphan, F.col("_n")).otherwise(0)).alias("orphan_rows")) \
+        .withColumn("passed", F.col("orphan_rows") == 0)
 
 
 def check_rule(df: DataFrame, rule) -> DataFrame:
@@ -155,8 +164,7 @@ def check_fact_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
         "stock_location_nk": ("dim_stock_locations", src["stock_locations"].select("id")),
         "taxon_nk": ("dim_taxons", src["taxons"].select("id")),
     }
-    return _union([check_relationship(fact, fk, keys, name)
-                   for fk, (name, keys) in dims.items()])
+    return check_relationships(fact, dims)
 
 
 # ---------------------------------------------------------------- jobs over dimensions

@@ -68,6 +68,8 @@ def test_relationship_counts_nulls_and_orphans(spark):
     dim = spark.createDataFrame([(1,)], "id long")
     r = quality.check_relationship(fact, "k", dim, "dim").collect()[0]
     assert (r.null_rows, r.orphan_rows, r.passed) == (1, 1, False)
+    r = quality.check_relationship(fact.limit(0), "k", dim, "dim").collect()[0]
+    assert (r.null_rows, r.orphan_rows, r.passed) == (0, 0, True)
 
 
 def test_volume_flags_empty_and_busy_days(spark):
