@@ -32,8 +32,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop lines that stand in more than a tenth of their source's documents."""
-    return drop_site_boilerplate(docs, "source") \
+    """Drop lines that stand in more than a tenth of their source's documents.
+
+    Copies are still among the documents. Within a source each group of near copies counts
+    as one document, or the lines of a widely copied text would go from all its copies.
+    """
+    groups = near_duplicates(docs).select(F.col("id").alias("doc_id"), "component")
+    members = stored(docs.select("doc_id", "source").join(groups, "doc_id"), "copy_groups")
+    firsts = members.groupBy("source", "component").agg(F.min("doc_id").alias("doc_id"))
+    copies = members.join(firsts.select("doc_id"), "doc_id", "left_anti").withColumnRenamed("doc_id", "id")
+    return drop_site_boilerplate(docs, "source", counted=without_ids(docs, copies, "further_copies")) \
         .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -212,3 +212,15 @@ def test_pipeline_stages_keep_their_columns(spark, sf001):
         kept = stage(spark, docs, sf001)
         assert kept.columns == docs.columns, name
         assert 0.8 * before < kept.count() <= before, name
+
+
+def test_pipeline_keeps_one_of_a_widely_copied_text(spark):
+    copied = "\n".join(words(1000 + i, 12) for i in range(40))
+    rows = [(i, "menu of the site\n" + words(i, 200), "en", "a", 0) for i in range(40)]
+    rows += [(100 + i, "menu of the site\n" + copied, "en", "a", 0) for i in range(20)]
+    rows += [(200 + i, words(i + 500, 200), "en", "b", 0) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    cleaned = corpus_pipeline.drop_boilerplate(spark, docs, "")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_near_copies(spark, cleaned, "").collect()}
+    assert got[100] == copied and got[0] == words(0, 200)
+    assert sorted(got) == [*range(40), 100, *range(200, 220)]
