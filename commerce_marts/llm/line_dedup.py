@@ -19,13 +19,14 @@ def line_keys(text: Column) -> Column:
 
 
 def drop_site_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text",
-                          max_ratio: float = 0.1, min_pages: int = 5,
+                          max_ratio: float = 0.1, min_pages: int = 2,
                           counted: DataFrame | None = None) -> DataFrame:
     """Remove lines found on more than ``max_ratio`` of their site's pages.
 
-    A page counts once for each different line it holds. A line must also stand on
-    ``min_pages`` pages, since on a site of two or three pages every line exceeds any
-    ratio. Blank lines stay. Returns ``docs`` with the same columns and rows, only
+    A page counts once for each different line it holds, and pages of a site with the
+    same lines count as one: a page found at two addresses does not make its own text
+    boilerplate. A line must also stand on ``min_pages`` pages, since on a small site
+    one page exceeds any ratio. Blank lines stay. Returns ``docs`` with the same columns and rows, only
     ``text_col`` shortened; a NULL text stays NULL, and pages without a site form one.
     ``counted`` are the pages that lines are counted on, if not all of ``docs``.
 
@@ -35,8 +36,10 @@ def drop_site_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text"
     adaptive execution splits.
     """
     blank = F.xxhash64(F.lit(""))
-    pages = (docs if counted is None else counted).select(F.col(site_col).alias("site"), text_or_empty(text_col).alias("text"))
-    seen = pages.select("site", F.explode_outer(F.array_distinct(line_keys(F.col("text")))).alias("line")) \
+    pages = (docs if counted is None else counted).select(
+        F.col(site_col).alias("site"),
+        F.array_distinct(line_keys(text_or_empty(text_col))).alias("lines")).distinct()
+    seen = pages.select("site", F.explode_outer("lines").alias("line")) \
         .where(F.col("line") != blank) \
         .groupBy("site", "line").agg(F.count("*").alias("pages_with_line")) \
         .where(F.col("pages_with_line") >= min_pages)

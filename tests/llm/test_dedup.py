@@ -59,6 +59,14 @@ def test_line_dedup_is_relative_to_the_site(spark):
     assert got[200] is None and got[201] == "" and got[202] == "menu"
 
 
+def test_small_sites_lose_their_boilerplate(spark):
+    rows = [(i, f"menu\nonly {i}", "four") for i in range(4)]
+    rows += [(100 + i, f"advert\nonly {i}" if i < 4 else f"only {i}", "twenty") for i in range(20)]
+    rows += [(200 + i, f"menu\nonly {i // 2}", "copies") for i in range(4)]
+    got = {r["doc_id"]: r["text"] for r in drop_site_boilerplate(spark.createDataFrame(rows, DOCS), "source").collect()}
+    assert got == {i: f"only {i % 100 // 2 if i >= 200 else i % 100}" for i, _, _ in rows}
+
+
 def test_page_text_skips_scripts_and_breaks_at_blocks(spark):
     html = '<script>var t="</p>";</script><nav><ul><li><a href="/a">One</a></li></ul></nav><!-- x --><p>Two <b>bold</b><br>Three'
     row = spark.createDataFrame([(html,), (None,)], "html string").select(page_text(F.col("html")).alias("t")).collect()
