@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import read_corpus, stored
@@ -15,21 +15,30 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "l
 #: First characters of words that fill a slot: number, name, unit.
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
 
+#: Joins the parts of one value, as in 1,200 or Mary Ann.
+JOINT = "\u00B7"
+
 #: ASCII characters other than letters, digits and the marks; general and CJK punctuation.
 BETWEEN_WORDS = r"[\x00\x04-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\u2000-\u206F\u3000-\u303F]+"
 
 WINDOW = 5
+#: Words by which neighbouring parts of a question may be shifted against each other.
+SLACK = 3
 
 
 def marked_words(text: Column) -> Column:
     """Lower-case words; numbers, names and units keep their value behind a type mark.
 
     A name is a capitalised word that does not begin a sentence or line, recognised by
-    the lower-case letter, digit or comma before it.
+    the lower-case letter, digit or comma before it. A number with its separators is one
+    word, and so is a run of names.
     """
+    text = F.regexp_replace(text, r"(?<=\p{N}),(?=\p{N}{3}(?!\p{N}))", "")
+    text = F.regexp_replace(text, r"(?<=\p{N})[.,:/'\u00A0\u2019\u202F](?=\p{N})", JOINT)
     text = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll}\p{N},] )(?=\p{Lu}\p{Ll})", NAME)
-    text = F.regexp_replace(text, r"(?=\p{N})(?<![\p{L}\p{N}])", NUMBER)
-    text = F.regexp_replace(text, rf"(?i)({NUMBER}\p{{N}}+ ?)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])",
+    text = F.regexp_replace(text, rf"(?: {NAME}|-(?=\p{{Lu}}))(?<={NAME}[\p{{L}}-]{{1,40}}(?: {NAME}|-))", JOINT)
+    text = F.regexp_replace(text, rf"(?=\p{{N}})(?<![\p{{L}}\p{{N}}{JOINT}])", NUMBER)
+    text = F.regexp_replace(text, rf"(?i)({NUMBER}[\p{{N}}{JOINT}]+ ?)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])",
                             f"$1 {UNIT}$2")
     return F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), "")
 
@@ -56,18 +65,41 @@ def with_windows(texts: DataFrame) -> DataFrame:
         .drop("one", "two", "four")
 
 
-def slot_pairs(doc_words: str, item_words: str, diagonal: str, found: str) -> Column:
-    """The different (value asked, value found) pairs of slots in the windows at ``found``.
+def slot_pairs(doc_words: str, item_words: str, places: str) -> Column:
+    """The different (value asked, value found) pairs of slots in the windows at ``places``.
 
     Words outside these windows are not the question's, so their values say nothing.
     """
-    places = F.array_distinct(F.flatten(F.transform(found, lambda at: F.sequence(at, at + WINDOW - 1))))
-    filled = F.transform(places, lambda i: F.struct(
-        F.get(item_words, i).alias("asked"),
-        F.get(doc_words, (F.col(diagonal) + i).cast("int")).alias("found")))
+    filled = F.flatten(F.transform(places, lambda place: F.transform(
+        F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda i: F.struct(
+            F.get(item_words, place["at"] + i).alias("asked"),
+            F.get(doc_words, place["pos"] + i).alias("found")))))
     return F.array_distinct(F.filter(filled, lambda s: (s["asked"] < "\x04") & (s["found"] < "\x04")))
 
 
+def alignments(hits: DataFrame) -> DataFrame:
+    """Ways in which an item may lie in a document: ``places`` of its windows.
+
+    ``hits`` has the matching windows of each ``id`` and ``item``, by ``diagonal``. Each
+    diagonal is one way. Diagonals at most ``SLACK`` words apart are also merged into one,
+    which bridges inserted and missing words; a window that several of them hold is
+    placed by the fullest.
+    """
+    key = ["id", "item", "n_windows"]
+    by_shift = Window.partitionBy("id", "item").orderBy("diagonal")
+    before = F.lag("diagonal").over(by_shift)
+    diagonals = hits.select(*key, F.explode_outer("hits").alias("hit")).groupBy(*key, "hit.diagonal").agg(
+        F.sort_array(F.collect_set(F.struct("hit.at", (F.col("hit.at") + F.col("hit.diagonal")).alias("pos")))).alias("places")) \
+        .withColumn("starts", F.coalesce(F.col("diagonal") - before > SLACK, F.lit(True)).cast("int")) \
+        .withColumn("span", F.sum("starts").over(by_shift))
+    merged = diagonals.groupBy(*key, "span").agg(F.sort_array(F.collect_list(
+        F.struct(F.size("places").alias("n"), "places")), asc=False)["places"].alias("parts")) \
+        .where(F.size("parts") > 1) \
+        .select(*key, F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], lambda held, part: F.concat(
+            held, F.filter(part, lambda place: ~F.array_contains(held["at"], place["at"])))).alias("places"))
+    return diagonals.select(*key, "places").unionByName(merged)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text",
                min_share: float = 0.5) -> DataFrame:
@@ -75,7 +107,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Texts become templates: numbers, names and units are replaced by their type. Windows
     of ``WINDOW`` template words are joined by hash, and a document leaks an item if one
-    alignment holds ``min_share`` of the item's windows and maps its slots one to one:
+    alignment, see ``alignments``, holds ``min_share`` of the item's windows and maps its slots one to one:
     values that are equal in the question are equal in the document too, and different
     ones different.
 
@@ -92,21 +124,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     hits = with_windows(texts).select("id", F.posexplode_outer("windows").alias("pos", "window")) \
         .join(windows, "window")
-    aligned = stored(
-        hits.groupBy("id", "item", "n_windows", (F.col("pos") - F.col("at")).alias("diagonal"))
-        .agg(F.collect_set("at").alias("found"))
-        .where(F.size("found") >= min_share * F.col("n_windows")), "leak_candidates")
-
-    slots = F.col("slots")
+    enough = F.col("n_windows") * min_share
+    # All windows of an item together, wherever they stand, bound what one alignment holds.
+    shared = stored(
+        hits.groupBy("id", "item", "n_windows")
+        .agg(F.collect_set(F.struct("at", (F.col("pos") - F.col("at")).alias("diagonal"))).alias("hits"))
+        .where(F.size(F.array_distinct(F.col("hits")["at"])) >= enough), "leak_candidates")
+    aligned = stored(alignments(shared).where(F.size("places") >= enough), "alignments")
+
+    slots, first = F.col("slots"), F.array_min("places")
     one_to_one = (F.size(F.array_distinct(slots["asked"])) == F.size(slots)) \
         & (F.size(F.array_distinct(slots["found"])) == F.size(slots))
     found_in = stored(texts.join(aligned, "id").withColumn("doc_words", marked_words(F.col("text")))
                       .drop("text"), "leaking_words")
     return found_in.join(items.drop("windows"), "item") \
-        .withColumn("slots", slot_pairs("doc_words", "item_words", "diagonal", "found")) \
+        .withColumn("slots", slot_pairs("doc_words", "item_words", "places")) \
         .where(one_to_one) \
         .groupBy("id", "item").agg(F.max(F.struct(
-            (F.size("found") / F.col("n_windows")).alias("share"), (-F.col("diagonal")).alias("before"),
+            (F.size("places") / F.col("n_windows")).alias("share"), (first["at"] - first["pos"]).alias("before"),
             F.forall("slots", lambda s: s["asked"] == s["found"]).alias("same_values"))).alias("best")) \
         .select("id", "item", "best.share", (-F.col("best.before")).alias("first_word"), "best.same_values")
 

@@ -105,6 +105,20 @@ def test_leaks_with_other_values(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_with_longer_values_and_inserted_words(spark):
+    # Made-up question and rewordings.
+    question = "A train leaves with Anna and 12 boxes, and after 5 km it has lost 12 boxes. How far did it go?"
+    rows = [(1, question.replace("12", "1,200")), (2, question.replace("12", "3.5").replace("Anna", "Mary Ann")),
+            (3, question.replace("5 km it", "5 km it suddenly")), (4, question.replace("12", "1,200", 1)),
+            (5, question.replace("Anna", "Jean-Luc Maria Stone").replace(" 5", " 7.25"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    got = {r["id"]: (r["share"], r["first_word"], r["same_values"]) for r in find_leaks(docs, items).collect()}
+    assert got.keys() == {1, 2, 3, 5}
+    assert got[1] == got[2] == got[5] == (1.0, 0, False)
+    assert 0.5 < got[3][0] < 1 and got[3][1:] == (0, True)
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     dice = random.Random(2)
     long = "é" * 700
