@@ -42,30 +42,30 @@ class Tokens:
         self.context = np.searchsorted(self.words, context)
         self.pairs, self.pair = np.unique(mixed(context * STEP + self.token), return_inverse=True)
 
-    def counts(self, answers: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its count in learning, in counted texts, its context's and its bigram's there."""
-        everywhere, counted = (np.zeros(len(self.words), np.int64) for _ in range(2))
-        together = np.zeros(len(self.pairs), np.int64)
+    def counts(self, answers: pa.Table, buckets: int, held_out: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: its count in learning, its context's and its bigram's, with or without held-out texts."""
+        words, pairs = np.zeros((2, len(self.words)), np.int64), np.zeros((2, len(self.pairs)), np.int64)
         word_bounds, pair_bounds = bucket_bounds(self.words, buckets), bucket_bounds(self.pairs, buckets)
         for b, answer in zip(answers.column("bucket").to_pylist(), answers.column("answer").to_pylist()):
             if b < buckets:
                 i, j = word_bounds[b:b + 2]
-                everywhere[i:j], counted[i:j] = from_planes(answer, np.uint32).reshape(2, -1)
+                words[:, i:j] = from_planes(answer, np.uint32).reshape(2, -1)
             else:
                 i, j = pair_bounds[b - buckets:b - buckets + 2]
-                together[i:j] = from_planes(answer, np.uint32)
-        return everywhere[self.word], counted[self.word], counted[self.context], together[self.pair]
+                pairs[:, i:j] = from_planes(answer, np.uint32).reshape(2, -1)
+        word, pair = (counts.sum(axis=0) if held_out else counts[0] for counts in (words, pairs))
+        return word[self.word], word[self.context], pair[self.pair]
 
 
 def frequency(context: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(context + 1).astype(np.int64), FREQUENCIES - 1)
 
 
-def fit_weights(cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, int, int, int]:
+def fit_weights(cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, int, int]:
     """Mixture weights per context frequency by expectation-maximisation on held-out counts.
 
     Every cell stands for the held-out tokens of one context frequency whose likelihoods
-    agree to a quarter of a power of two. Also returns vocabulary size and token counts.
+    agree to a quarter of a power of two. Also returns the sizes of vocabulary and learning texts.
     """
     totals = {name: int(n[cells == name].sum()) for name in (VOCABULARY, TOKENS, COUNTED_TOKENS)}
     vocabulary, counted = totals[VOCABULARY], max(totals[COUNTED_TOKENS], 1)
@@ -84,7 +84,7 @@ def fit_weights(cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, int, int,
             # One token of chance keeps unknown words possible.
             mixture = (shares.sum(axis=0) + [0, 0, 1]) / (n[here].sum() + 1)
         weights[level] = mixture
-    return weights, vocabulary, totals[TOKENS], counted
+    return weights, vocabulary, totals[TOKENS]
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,8 +93,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     Tokens are the words, A-Z in lower case, and an end. A token's probability mixes its
     share after the word before it, its share of all tokens, and one in vocabulary size.
     The weights depend on how frequent the word before is. They are fitted by
-    expectation-maximisation on a tenth of the learning texts, whose words are not in
-    the counts that are mixed.
+    expectation-maximisation on a tenth of the learning texts, against counts of the
+    others; the scores then mix the counts of all learning texts.
 
     Counts of words and word pairs are looked up in the whole corpus by shards and
     buckets, see ``shards``. Returns for every row ``id``, ``n_tokens``, ``n_known`` (seen
@@ -108,20 +108,18 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         tokens, rows, shard = Tokens(table), [], key[0].as_py()
-        counted = tokens.part == COUNTED
-        everywhere = np.bincount(tokens.word[tokens.part != UNSEEN], minlength=len(tokens.words))
-        words = np.bincount(tokens.word[counted], minlength=len(tokens.words))
-        pairs = np.bincount(tokens.pair[counted], minlength=len(tokens.pairs)).astype(np.uint32)
+        words, pairs = (np.stack([np.bincount(which[tokens.part == part], minlength=len(kinds))
+                                  for part in (COUNTED, HELD_OUT)]).astype(np.uint32)
+                        for which, kinds in ((tokens.word, tokens.words), (tokens.pair, tokens.pairs)))
         bounds = bucket_bounds(tokens.words, buckets)
         for b, (i, j) in enumerate(zip(bounds, bounds[1:])):
             if i < j:
-                both = np.concatenate([everywhere[i:j], words[i:j]]).astype(np.uint32)
-                rows.append((b, shard, tokens.words[i:j].tobytes(), planes(both)))
+                rows.append((b, shard, tokens.words[i:j].tobytes(), planes(words[:, i:j].ravel())))
         bounds = bucket_bounds(tokens.pairs, buckets)
         for b, (i, j) in enumerate(zip(bounds, bounds[1:])):
             if i < j:
                 rows.append((buckets + b, shard, planes(tokens.pairs[i:j])[:KEY_BYTES * (j - i)],
-                             planes(pairs[i:j])))
+                             planes(pairs[:, i:j].ravel())))
         return packed(rows, ASKED)
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
@@ -138,7 +136,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         rows = [(s, bucket, planes(np.concatenate(a)))
                 for s, a in zip(table.column("shard").to_pylist(), answers)]
         if of_words:
-            totals = np.array([(sums[0] > 0).sum(), sums[0].sum(), sums[1].sum()], np.int64)
+            everywhere = sums[0] + sums[1]
+            totals = np.array([(everywhere > 0).sum(), everywhere.sum(), sums[0].sum()], np.int64)
             rows.append((-1, bucket, totals.tobytes()))
         return packed(rows, ANSWERED)
 
@@ -147,7 +146,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             totals = sum(np.frombuffer(a, np.int64) for a in answers.column("answer").to_pylist())
             return pa.table({"cell": [VOCABULARY, TOKENS, COUNTED_TOKENS], "n": totals})
         tokens = Tokens(table)
-        _, word, context, pair = (c[tokens.part == HELD_OUT] for c in tokens.counts(answers, buckets))
+        word, context, pair = (c[tokens.part == HELD_OUT] for c in tokens.counts(answers, buckets, held_out=False))
         ratio = np.log2(np.maximum(context, 1)) - np.log2(np.maximum(pair, 1))
         ratio = np.where(pair > 0, 1 + np.round(4 * ratio), 0).clip(0, RATIOS - 1)
         single = np.where(word > 0, 1 + np.round(4 * np.log2(np.maximum(word, 1))), 0).clip(0, COUNTS - 1)
@@ -163,14 +162,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         if key[0].as_py() < 0:
             return packed([], SCORED)
         model = np.frombuffer(answers.column("model")[0].as_py(), np.float64)
-        weights, (vocabulary, total, counted) = model[:-3].reshape(-1, 3), model[-3:]
+        weights, (vocabulary, total) = model[:-2].reshape(-1, 3), model[-2:]
         tokens = Tokens(table)
-        everywhere, word, context, pair = tokens.counts(answers, buckets)
+        word, context, pair = tokens.counts(answers, buckets, held_out=True)
         after, alone, chance = weights[frequency(context)].T
-        chances = after * pair / np.maximum(context, 1) + alone * word / counted + chance / (vocabulary + 1)
-        base = np.log10((everywhere + 1) / (total + vocabulary + 1))
+        chances = after * pair / np.maximum(context, 1) + alone * word / max(total, 1) + chance / (vocabulary + 1)
+        base = np.log10((word + 1) / (total + vocabulary + 1))
         per_text = [np.bincount(tokens.doc, values, len(tokens.ids))
-                    for values in (None, everywhere > 0, base, np.log10(chances))]
+                    for values in (None, word > 0, base, np.log10(chances))]
         n, known, base, scores = (values.tolist() for values in per_text)
         return packed([(i, int(a), int(b), int(total), c, d)
                        for i, a, b, c, d in zip(tokens.ids, n, known, base, scores)], SCORED)

@@ -216,6 +216,15 @@ def test_language_model_counts_and_beats_single_words(spark, monkeypatch):
     assert sum(got[i]["score"] for i in unseen) > 0.8 * sum(got[i]["base_score"] for i in unseen)
 
 
+def test_language_model_knows_all_learning_texts(spark):
+    # Each learning text has two words of its own, so some stand only in texts that set the weights.
+    rows = [(i, f"the own{i} pair{i} and the end") for i in range(100)]
+    rows += [(1000 + i, f"own{i} pair{i}") for i in range(100)] + [(2000, "never seen")]
+    got = {r["id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                    F.col("doc_id") < 1000).collect()}
+    assert len({round(got[1000 + i], 9) for i in range(100)}) == 1 and got[1000] > got[2000]
+
+
 def test_pipeline_stages_keep_their_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     extra = spark.createDataFrame([(10 ** 9, None, None, None, None), (None, "a row without id", "en", "src1", 16),
