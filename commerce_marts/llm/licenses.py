@@ -15,24 +15,24 @@ PHRASES = [
     ("mit license", "mit"),
 ]
 
-#: Wordings of licence notices, found also when a few words differ.
+#: Wordings of licence notices, found also when a few words differ, and the words that tell them apart.
 NOTICES = [
-    ("licensed under the gnu general public license version 3", "gpl-3"),
-    ("licensed under the gnu general public license version 2", "gpl-2"),
-    ("gnu lesser general public license", "lgpl"),
-    ("gnu affero general public license", "agpl"),
-    ("licensed under the apache license version 2 0", "apache-2.0"),
-    ("licensed under cc by nc", "cc-by-nc"),
-    ("licensed under cc by sa", "cc-by-sa"),
-    ("licensed under a creative commons attribution 4 0 international license", "cc-by"),
+    ("licensed under the gnu general public license version 3", "gpl-3", "3"),
+    ("licensed under the gnu general public license version 2", "gpl-2", "2"),
+    ("gnu lesser general public license", "lgpl", "lesser"),
+    ("gnu affero general public license", "agpl", "affero"),
+    ("licensed under the apache license version 2 0", "apache-2.0", "apache 2"),
+    ("licensed under cc by nc", "cc-by-nc", "cc nc"),
+    ("licensed under cc by sa", "cc-by-sa", "cc sa"),
+    ("licensed under a creative commons attribution 4 0 international license", "cc-by", "commons attribution"),
     ("permission is hereby granted free of charge to any person obtaining a copy of this "
-     "software and associated documentation files", "mit"),
+     "software and associated documentation files", "mit", ""),
     ("redistribution and use in source and binary forms with or without modification are "
-     "permitted provided that the following conditions are met", "bsd"),
-    ("this source code form is subject to the terms of the mozilla public license", "mpl"),
+     "permitted provided that the following conditions are met", "bsd", ""),
+    ("this source code form is subject to the terms of the mozilla public license", "mpl", "mozilla"),
     ("permission to use copy modify and or distribute this software for any purpose with or "
-     "without fee is hereby granted", "isc"),
-    ("this is free and unencumbered software released into the public domain", "unlicense"),
+     "without fee is hereby granted", "isc", ""),
+    ("this is free and unencumbered software released into the public domain", "unlicense", ""),
 ]
 
 #: What separates words: ASCII characters that are neither letters nor digits.
@@ -43,6 +43,16 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), "")
 
 
+def words_in_order(wording: Column, text: Column) -> Column:
+    """How many words of ``wording`` stand in ``text`` in the same order: their longest common subsequence."""
+    def next_row(row: Column, word: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.size(wording)), F.array(F.lit(0)), lambda new, i: F.concat(
+            new, F.array(F.greatest(F.element_at(new, -1), F.get(row, i),
+                                    F.get(row, i - 1) + (F.get(wording, i - 1) == word).cast("int")))))
+
+    return F.element_at(F.aggregate(text, F.array_repeat(F.lit(0), F.size(wording) + 1), next_row), -1)
+
+
 def with_pairs(texts: DataFrame) -> DataFrame:
     """Add ``pairs``, 64-bit hashes of the rolling word pairs of ``text``."""
     n = F.greatest(F.size("words") - 1, F.lit(0))
@@ -51,13 +61,14 @@ def with_pairs(texts: DataFrame) -> DataFrame:
 
 
 def template_pairs(spark: SparkSession) -> DataFrame:
-    """Every word pair of the phrases and notices with its position."""
+    """Every word pair of the phrases and notices with its position, and the notices' telling words."""
     templates = F.array(*[
         F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(text).alias("text"),
-                 F.lit(i < len(PHRASES)).alias("is_phrase"))
-        for i, (text, label) in enumerate(PHRASES + NOTICES)])
+                 F.lit(i < len(PHRASES)).alias("is_phrase"), words_of(F.lit(text)).alias("wording"),
+                 words_of(F.lit("".join(telling))).alias("telling"))
+        for i, (text, label, *telling) in enumerate(PHRASES + NOTICES)])
     return with_pairs(spark.range(1).select(F.explode_outer(templates).alias("t")).select("t.*")) \
-        .select("template", "label", "is_phrase", F.size("pairs").alias("n_pairs"),
+        .select("template", "label", "is_phrase", "wording", "telling", F.size("pairs").alias("n_pairs"),
                 F.posexplode_outer("pairs").alias("at", "pair"))
 
 
@@ -68,8 +79,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Every rolling word pair is joined to the positions where the wordings hold it. A hit
     votes for its diagonal, the document position less the wording's. A phrase stands
     where a diagonal has all its pairs. For notices, diagonals at most ``slack`` words
-    apart are merged, which bridges inserted or missing words, and a merged span counts
-    if it holds ``min_share`` of the wording's different pairs and is not stretched to
+    apart are merged, which bridges inserted or missing words. A merged span with enough
+    pairs is read again, and counts if it holds ``min_share`` of the wording's words in
+    order, among them those that tell the notice from others, and is not stretched to
     more than half as many pairs again.
 
     Returns one row per span: ``id``, ``label``, ``is_phrase``, ``first_word``,
@@ -78,7 +90,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     pairs = with_pairs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))) \
         .select("id", F.posexplode_outer("pairs").alias("pos", "pair"))
-    hits = pairs.join(stored(template_pairs(docs.sparkSession), "wordings"), "pair")
+    wordings = stored(template_pairs(docs.sparkSession), "wordings")
+    hits = pairs.join(wordings.drop("wording", "telling"), "pair")
     key = ["id", "template", "label", "is_phrase", "n_pairs"]
     diagonals = hits.groupBy(*key, (F.col("pos") - F.col("at")).alias("diagonal")).agg(
         F.collect_set("at").alias("found"), F.min("pos").alias("first"), F.max("pos").alias("last"))
@@ -87,17 +100,29 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     by_place = Window.partitionBy("id", "template").orderBy("diagonal", "first")
     apart = (F.col("diagonal") - F.lag("diagonal").over(by_place) > slack) \
         | F.lag("diagonal").over(by_place).isNull()
-    notices = diagonals.where("not is_phrase") \
+    # Each word that differs costs two pairs at most.
+    n_words = F.col("n_pairs") + 1
+    enough = F.col("n_pairs") - 2 * F.floor((1 - min_share) * n_words + 1e-9)
+    spans = diagonals.where("not is_phrase") \
         .withColumn("starts", apart.cast("int")) \
         .withColumn("span", F.sum("starts").over(by_place)) \
         .groupBy(*key, "span").agg(
             F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"),
-            F.min("first").alias("first"), F.max("last").alias("last")) \
-        .where(F.size("found") >= min_share * F.col("n_pairs")) \
+            F.min("first").alias("first"), F.max("last").alias("last"),
+            F.greatest(F.min("diagonal"), F.lit(0)).alias("begin"), (F.max("diagonal") + n_words).alias("end")) \
+        .where(F.size("found") >= enough) \
         .where(F.col("last") - F.col("first") < 1.5 * F.col("n_pairs") + slack)
-    columns = ["id", "label", "is_phrase", F.col("first").alias("first_word"),
-               (F.col("last") + 1).alias("last_word"), (F.size("found") / F.col("n_pairs")).alias("share")]
-    return phrases.select(*columns).unionByName(notices.select(*columns))
+    spans = stored(spans.drop("found"), "notice_spans")
+    read = docs.select(F.col(id_col).alias("id"), words_of(text_or_empty(text_col)).alias("words")) \
+        .join(spans, "id") \
+        .withColumn("words", F.slice("words", F.col("begin") + 1, F.greatest(F.col("end") - F.col("begin"), F.lit(0)))) \
+        .join(F.broadcast(wordings.select("template", "wording", "telling").distinct()), "template")
+    notices = read.where(F.size(F.array_except("telling", "words")) == 0) \
+        .withColumn("share", words_in_order(F.col("wording"), F.col("words")) / n_words) \
+        .where(F.col("share") >= min_share) \
+        .groupBy("id", "template", "label", "is_phrase", "first", "last").agg(F.max("share").alias("share"))
+    columns = ["id", "label", "is_phrase", F.col("first").alias("first_word"), (F.col("last") + 1).alias("last_word")]
+    return phrases.select(*columns, F.lit(1.0).alias("share")).unionByName(notices.select(*columns, "share"))
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -82,6 +82,18 @@ def test_licences(spark):
     assert set(found) == {1, 5, 6, 8}
 
 
+def test_licence_notices_with_changed_words(spark):
+    rows = [(1, "Licensed under the Creative Commons Attribution 4.0 International License", {"cc-by"}),
+            (2, "x Licensed under the Apache License 2.0", {"apache", "apache-2.0"}),
+            (3, "licensed under the GNU General Public License, version 2 only", {"gpl", "gpl-2"}),
+            (4, "licensed under CC BY-SA", {"cc-by", "cc-by-sa"}), (5, "the GNU General Public License", {"gpl"}),
+            (6, "released under CC BY-NC", {"cc-by", "cc-by-nc"})]
+    found = collections.defaultdict(set)
+    for r in scan_licenses(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).collect():
+        found[r["id"]].add(r["label"])
+    assert found == {i: labels for i, _, labels in rows}
+
+
 def test_values_after_a_partial_leak_do_not_count(spark):
     # Made-up question; the document breaks off after most of it and goes on with other numbers.
     asked = "a farmer sells 12 eggs on each market day and keeps the rest for the family then counts 30 and 40"
