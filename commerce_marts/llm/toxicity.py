@@ -19,11 +19,17 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou",
 }
 SYMBOLS = re.escape("".join(LOOKALIKES))
-#: Single characters set apart ("l o s e r"), a symbol before a letter, or a letter three times.
-SPACED = re.compile(rf"(?<!\S)[a-z{SYMBOLS}](?: [a-z{SYMBOLS}]){{2,}}(?!\S)")
-DISGUISED = re.compile(rf"[a-z]*(?:[{SYMBOLS}](?=[a-z])|([a-z])\1\1)[a-z{SYMBOLS}]*")
-#: Log10 cost of reading a symbol as a letter, as nothing, and of a letter typed again.
-AS_LETTER, AS_NOTHING, AGAIN = -0.3, -2.0, -0.5
+LETTER = "a-z\u00DF-\u00F6\u00F8-\u024F"
+#: Single characters set apart ("l o s e r", "l.o.s.e.r").
+APART = r"[ \t.,_~/\-]"
+SPACED = re.compile(rf"(?<![{LETTER}{SYMBOLS}])[a-z{SYMBOLS}](?:{APART}{{1,3}}[a-z{SYMBOLS}]){{2,}}(?![{LETTER}{SYMBOLS}])")
+#: A word with a symbol beside its letters, or with a letter twice in a row.
+DISGUISED = re.compile(rf"(?<![{LETTER}{SYMBOLS}])(?:[{LETTER}]++[{SYMBOLS}]|[{SYMBOLS}]++[{LETTER}]"
+                       rf"|[{LETTER}]*?([{LETTER}])\1)[{LETTER}{SYMBOLS}]*")
+#: Log10 cost of reading a symbol as a letter, as nothing, of a letter typed again and again, and of one typed twice.
+AS_LETTER, AS_NOTHING, AGAIN, TWICE = -0.3, -2.0, -0.5, -2.0
+#: Symbols that may also be the punctuation they are.
+MARKS = "!|+(*"
 
 LETTERS = 28  # boundary, a-z, any other letter
 FEATURE_BITS = 20
@@ -63,6 +69,11 @@ def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log10(counts / counts.sum(axis=2, keepdims=True))
 
 
+def place(letter: str) -> int:
+    """The class of one letter, as in ``letter_classes``."""
+    return ord(letter) - 96 if letter <= "z" else 27
+
+
 class Restorer:
     """Reads disguised words back: the likeliest path through each word's letter lattice."""
 
@@ -71,28 +82,34 @@ class Restorer:
         self.word = lru_cache(maxsize=100_000)(self._word)
 
     def _word(self, word: str) -> str:
-        """Viterbi search; a state is the last two letters read."""
+        """Viterbi search; a state is the last two letters read. A blank joins or ends words."""
         paths = {(0, 0): (0.0, "")}
-        before = ""
-        for char in word:
-            letter = "a" <= char <= "z"
-            readings = char if letter else LOOKALIKES.get(char, "")
-            cost = 0.0 if letter else AS_LETTER
-            skip = AGAIN if char == before else None if letter else AS_NOTHING
+        for at, char in enumerate(word):
+            symbol = char in LOOKALIKES
+            readings = LOOKALIKES.get(char, "" if char == " " else char)
+            cost = AS_LETTER if symbol else 0.0
+            skip = 0.0 if char == " " else AS_NOTHING if symbol else None
+            if char != " " and word[at - 1:at] == char:
+                skip = AGAIN if symbol or char in (word[at - 2:at - 1], word[at + 1:at + 2]) else TWICE
             reached: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, text) in paths.items():
-                steps = [((b, ord(r) - 96), score + cost + self.model[a][b][ord(r) - 96], text + r)
-                         for r in readings]
+                steps = [((b, place(r)), score + cost + self.model[a][b][place(r)], text + r) for r in readings]
                 if skip is not None:
                     steps.append(((a, b), score + skip, text))
+                if char == " " or char in MARKS:
+                    steps.append(((0, 0), score + self.model[a][b][0], text + char))
                 for state, total, read in steps:
                     if state not in reached or total > reached[state][0]:
                         reached[state] = (total, read)
-            paths, before = reached, char
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+            paths = reached
+        return max((score + (self.model[a][b][0] if b else 0.0), text) for (a, b), (score, text) in paths.items())[1]
+
+    def spaced(self, found: str) -> str:
+        """Single characters set apart, read as words; without letters they are a list of numbers."""
+        return self.word(re.sub(f"{APART}+", " ", found)) if re.search("[a-z]", found) else found
 
     def text(self, text: str) -> str:
-        text = SPACED.sub(lambda m: m[0].replace(" ", ""), text.lower())
+        text = SPACED.sub(lambda m: self.spaced(m[0]), text.lower())
         return DISGUISED.sub(lambda m: self.word(m[0]), text)
 
 

@@ -178,6 +178,20 @@ def test_disguised_words_are_restored():
     assert restore("") == ""
 
 
+def test_other_disguises_are_restored():
+    counts = np.full((LETTERS,) * 3, 0.01)
+    for word in ["asshole", "bitch", "stupid", "you", "idiot", "hello", "pass", "good", "größe"] * 20:
+        c = letter_classes(f"  {word} ")
+        np.add.at(counts, (c[:-2], c[1:-1], c[2:]), 1)
+    restore = Restorer(np.log10(counts / counts.sum(axis=2, keepdims=True))).text
+    # Made-up insults in typical disguises.
+    assert restore("a$$hole! b17ch") == "asshole! bitch"
+    assert restore("stuupid, s.t.u.p.i.d") == "stupid, stupid"
+    assert restore("s  t  u  p  i  d") == "stupid"
+    assert restore("y o u i d i o t") == "you idiot"
+    assert restore("hello, pass good größe! 1 2 3") == "hello, pass good größe! 1 2 3"
+
+
 def test_toxicity_finds_held_out_and_disguised(spark):
     dice = random.Random(8)
     syllables = ["ka", "lo", "mi", "ter", "an", "sel", "or", "un", "vi", "da"]
