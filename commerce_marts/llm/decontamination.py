@@ -12,6 +12,14 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "l
          "s", "sec", "min", "h", "hr", "hours", "minutes", "seconds", "days", "weeks", "years",
          "usd", "eur", "dollars", "euros", "cents", "percent", "metres", "meters", "miles", "litres"]
 
+#: Words that often begin a sentence and are no names.
+OPENERS = ["The", "This", "That", "These", "Those", "There", "Then", "They", "He", "She", "It", "We", "You", "His", "Her",
+           "Its", "Their", "Our", "Your", "My", "If", "In", "On", "At", "By", "For", "From", "To", "Of", "With", "Without",
+           "After", "Before", "During", "When", "While", "Where", "Which", "What", "Who", "Whose", "Why", "How", "Is", "Are",
+           "Was", "Were", "Do", "Does", "Did", "Can", "Could", "Will", "Would", "Should", "Has", "Have", "Had", "Each", "Every",
+           "All", "Some", "Any", "Both", "One", "Two", "Three", "An", "And", "But", "Or", "So", "As", "Not", "No", "Now", "Later",
+           "Find", "Calculate", "Compute", "Determine", "Solve", "Given", "Suppose", "Let", "Write", "Explain", "Choose"]
+
 #: First characters of words that fill a slot: number, name, unit.
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
 
@@ -29,13 +37,13 @@ SLACK = 3
 def marked_words(text: Column) -> Column:
     """Lower-case words; numbers, names and units keep their value behind a type mark.
 
-    A name is a capitalised word that does not begin a sentence or line, recognised by
-    the lower-case letter, digit or comma before it. A number with its separators is one
-    word, and so is a run of names.
+    A name is a capitalised word that is none of the ``OPENERS``. A number with its separators is
+    one word, and so is a run of names.
     """
     text = F.regexp_replace(text, r"(?<=\p{N}),(?=\p{N}{3}(?!\p{N}))", "")
     text = F.regexp_replace(text, r"(?<=\p{N})[.,:/'\u00A0\u2019\u202F](?=\p{N})", JOINT)
-    text = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll}\p{N},] )(?=\p{Lu}\p{Ll})", NAME)
+    text = F.regexp_replace(
+        text, rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))", NAME)
     text = F.regexp_replace(text, rf"(?: {NAME}|-(?=\p{{Lu}}))(?<={NAME}[\p{{L}}-]{{1,40}}(?: {NAME}|-))", JOINT)
     text = F.regexp_replace(text, rf"(?=\p{{N}})(?<![\p{{L}}\p{{N}}{JOINT}])", NUMBER)
     text = F.regexp_replace(text, rf"(?i)({NUMBER}[\p{{N}}{JOINT}]+ ?)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])",
@@ -46,41 +54,42 @@ def marked_words(text: Column) -> Column:
 def with_windows(texts: DataFrame) -> DataFrame:
     """Add ``words`` and ``windows`` to rows with ``text``; a NULL text has none.
 
-    ``windows`` are hashes of ``WINDOW`` consecutive words with slot values left out,
-    built from hashes of one, two and four words. A shorter sequence has one hash for
-    the whole. Each step is a column of its own, so that it is computed once.
+    ``windows`` are hashes of ``WINDOW`` consecutive words with slot values left out, built from hashes of
+    one, two and four words. The last bit of a hash tells whether a plain word is among them; a window
+    of slots only, as in a table of numbers, is hashed with its values, or all such windows
+    would be one. A shorter sequence has one hash for the whole, values included. Each step is a column of its
+    own, so that it is computed once.
     """
+    def marked(hashed: Column, plain: Column) -> Column:
+        return hashed.bitwiseAND(F.lit(-2)).bitwiseOR(plain)
+
     def joined(left: str, right: str, ahead: int) -> Column:
         n = F.greatest(F.size(left) - ahead, F.lit(0))
-        return F.zip_with(F.slice(left, 1, n), F.slice(right, ahead + 1, n), lambda x, y: F.xxhash64(x, y))
+        return F.zip_with(F.slice(left, 1, n), F.slice(right, ahead + 1, n), lambda x, y: marked(
+            F.xxhash64(x, y), x.bitwiseOR(y).bitwiseAND(F.lit(1))))
 
     return texts.withColumn("words", marked_words(F.coalesce("text", F.lit("")))) \
-        .withColumn("one", F.transform("words", lambda w: F.xxhash64(
-            F.when(w < "\x04", F.substring(w, 1, 1)).otherwise(w)))) \
+        .withColumn("one", F.transform("words", lambda w: F.when(w < "\x04", marked(
+            F.xxhash64(F.substring(w, 1, 1)), F.lit(0))).otherwise(marked(F.xxhash64(w), F.lit(1))))) \
         .withColumn("two", joined("one", "one", 1)) \
         .withColumn("four", joined("two", "two", 2)) \
-        .withColumn("windows", F.when(F.size("one") >= WINDOW, joined("four", "one", 4))
-                    .when(F.size("one") > 0, F.array(F.xxhash64("one")))
+        .withColumn("five", joined("four", "one", 4)) \
+        .withColumn("windows", F.when(F.size("words") >= WINDOW, F.transform("five", lambda h, at: F.when(
+            h.bitwiseAND(F.lit(1)) == 0, F.xxhash64(F.slice("words", at + 1, F.lit(WINDOW)))).otherwise(h)))
+                    .when(F.size("words") > 0, F.array(F.xxhash64("words")))
                     .otherwise(F.array().cast("array<bigint>"))) \
-        .drop("one", "two", "four")
+        .drop("one", "two", "four", "five")
 
 
-def slot_pairs(doc_words: str, item_words: str, places: str) -> Column:
-    """The different (value asked, value found) pairs of slots in the windows at ``places``.
-
-    Words outside these windows are not the question's, so their values say nothing.
-    """
-    filled = F.flatten(F.transform(places, lambda place: F.transform(
-        F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda i: F.struct(
-            F.get(item_words, place["at"] + i).alias("asked"),
-            F.get(doc_words, place["pos"] + i).alias("found")))))
-    return F.array_distinct(F.filter(filled, lambda s: (s["asked"] < "\x04") & (s["found"] < "\x04")))
+def slot_values(at: Column) -> Column:
+    """The values in the slots of the window of ``words`` that begins at ``at``."""
+    return F.filter(F.slice("words", at + 1, F.lit(WINDOW)), lambda w: w < "\x04")
 
 
 def alignments(hits: DataFrame) -> DataFrame:
     """Ways in which an item may lie in a document: ``places`` of its windows.
 
-    ``hits`` has the matching windows of each ``id`` and ``item``, by ``diagonal``. Each
+    ``hits`` has the matching windows of each ``id`` and ``item``, by ``diagonal``, and the values ``found`` in them. Each
     diagonal is one way. Diagonals at most ``SLACK`` words apart are also merged into one,
     which bridges inserted and missing words; a window that several of them hold is
     placed by the fullest.
@@ -89,7 +98,7 @@ def alignments(hits: DataFrame) -> DataFrame:
     by_shift = Window.partitionBy("id", "item").orderBy("diagonal")
     before = F.lag("diagonal").over(by_shift)
     diagonals = hits.select(*key, F.explode_outer("hits").alias("hit")).groupBy(*key, "hit.diagonal").agg(
-        F.sort_array(F.collect_set(F.struct("hit.at", (F.col("hit.at") + F.col("hit.diagonal")).alias("pos")))).alias("places")) \
+        F.sort_array(F.collect_set(F.struct("hit.at", (F.col("hit.at") + F.col("hit.diagonal")).alias("pos"), "hit.found"))).alias("places")) \
         .withColumn("starts", F.coalesce(F.col("diagonal") - before > SLACK, F.lit(True)).cast("int")) \
         .withColumn("span", F.sum("starts").over(by_shift))
     merged = diagonals.groupBy(*key, "span").agg(F.sort_array(F.collect_list(
@@ -107,39 +116,38 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Texts become templates: numbers, names and units are replaced by their type. Windows
     of ``WINDOW`` template words are joined by hash, and a document leaks an item if one
-    alignment, see ``alignments``, holds ``min_share`` of the item's windows and maps its slots one to one:
-    values that are equal in the question are equal in the document too, and different
-    ones different.
+    alignment, see ``alignments``, holds ``min_share`` of the item's windows and fills its slots
+    consistently: where the question repeats a value, the document repeats one too.
 
     Returns one row per document and item: ``id``, ``item``, ``share`` of the item's
     windows found, ``first_word`` and ``same_values`` (false for a re-parameterised
     copy). NULL and empty texts match nothing. Items shorter than a window match only a
     document that consists of the same words. Repeated ids are read as one.
+
+    Texts are read once: a matching window brings its values along.
     """
     items = stored(with_windows(benchmark.select(
         F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))).where("size(windows) > 0")
-        .select("item", F.col("words").alias("item_words"), "windows"), "benchmark_items")
+        .select("item", F.transform("windows", lambda _, at: slot_values(at)).alias("asked"), "windows"), "benchmark_items")
     windows = stored(items.select("item", F.size("windows").alias("n_windows"),
                                   F.posexplode_outer("windows").alias("at", "window")), "benchmark_windows")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    hits = with_windows(texts).select("id", F.posexplode_outer("windows").alias("pos", "window")) \
-        .join(windows, "window")
+    hits = with_windows(texts).select("id", "words", F.posexplode_outer("windows").alias("pos", "window")) \
+        .join(windows, "window") \
+        .select("id", "item", "n_windows", F.struct(
+            "at", (F.col("pos") - F.col("at")).alias("diagonal"), slot_values(F.col("pos")).alias("found")).alias("hit"))
     enough = F.col("n_windows") * min_share
     # All windows of an item together, wherever they stand, bound what one alignment holds.
-    shared = stored(
-        hits.groupBy("id", "item", "n_windows")
-        .agg(F.collect_set(F.struct("at", (F.col("pos") - F.col("at")).alias("diagonal"))).alias("hits"))
-        .where(F.size(F.array_distinct(F.col("hits")["at"])) >= enough), "leak_candidates")
+    shared = stored(hits.groupBy("id", "item", "n_windows").agg(F.collect_set("hit").alias("hits"))
+                    .where(F.size(F.array_distinct(F.col("hits")["at"])) >= enough), "leak_candidates")
     aligned = stored(alignments(shared).where(F.size("places") >= enough), "alignments")
 
     slots, first = F.col("slots"), F.array_min("places")
-    one_to_one = (F.size(F.array_distinct(slots["asked"])) == F.size(slots)) \
-        & (F.size(F.array_distinct(slots["found"])) == F.size(slots))
-    found_in = stored(texts.join(aligned, "id").withColumn("doc_words", marked_words(F.col("text")))
-                      .drop("text"), "leaking_words")
-    return found_in.join(items.drop("windows"), "item") \
-        .withColumn("slots", slot_pairs("doc_words", "item_words", "places")) \
-        .where(one_to_one) \
+    filled = F.flatten(F.transform("places", lambda place: F.zip_with(
+        F.get("asked", place["at"]), place["found"], lambda a, f: F.struct(a.alias("asked"), f.alias("found")))))
+    return aligned.join(items.drop("windows"), "item") \
+        .withColumn("slots", F.array_distinct(filled)) \
+        .where(F.size(F.array_distinct(slots["asked"])) == F.size(slots)) \
         .groupBy("id", "item").agg(F.max(F.struct(
             (F.size("places") / F.col("n_windows")).alias("share"), (first["at"] - first["pos"]).alias("before"),
             F.forall("slots", lambda s: s["asked"] == s["found"]).alias("same_values"))).alias("best")) \

@@ -13,6 +13,11 @@ LINE_TAGS = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|f
              r"|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>|[\r\n]+")
 
 
+#: Words in a window, least window hashes kept of a text, and those by which copies are looked for.
+WINDOW, SKETCH, KEYS = 5, 32, 4
+COPY_SIMILARITY = 0.8
+
+
 def line_keys(text: Column) -> Column:
     """A 64-bit key per line, surrounding white space ignored."""
     return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
@@ -59,6 +64,46 @@ def drop_site_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text"
         cleaned.alias(c) if c == text_col else page[c].alias(c) for c in docs.columns])
 
 
+def with_sketch(texts: DataFrame, text_col: str) -> DataFrame:
+    """Add ``sketch``: the ``SKETCH`` least hashes of the windows of ``WINDOW`` words in the text.
+
+    Windows are hashed from hashes of one, two and four words, each a column of its own so that it
+    is computed once. A shorter text counts as one window; one without words has no sketch.
+    """
+    def joined(left: str, right: str, ahead: int) -> Column:
+        n = F.greatest(F.size(left) - ahead, F.lit(0))
+        return F.zip_with(F.slice(left, 1, n), F.slice(right, ahead + 1, n), lambda x, y: F.xxhash64(x, y))
+
+    return texts.withColumn("one", F.transform(
+        F.array_remove(F.split(F.lower(text_or_empty(text_col)), r"[\x20\x09-\x0D]+"), ""), lambda word: F.xxhash64(word))) \
+        .withColumn("two", joined("one", "one", 1)) \
+        .withColumn("four", joined("two", "two", 2)) \
+        .withColumn("five", joined("four", "one", WINDOW - 1)) \
+        .withColumn("sketch", F.when(F.size("one") >= WINDOW, F.slice(F.array_sort(F.array_distinct("five")), 1, SKETCH))
+                    .when(F.size("one") > 0, F.array(F.xxhash64("one")))) \
+        .drop("one", "two", "four", "five")
+
+
+def further_copies(docs: DataFrame, site_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Ids of pages that are near copies of a page with a smaller id on the same site, as ``id``.
+
+    Copies share most of their word windows, and so some of the least hashes. Pages meet the first page with the same
+    hash, and both sketches estimate how many of their windows are equal; from ``COPY_SIMILARITY`` on the page is a copy.
+    Pages without words are no copies, and neither are rows without an id.
+    """
+    pages = stored(with_sketch(docs.select(F.col(site_col).alias("site"), F.col(id_col).alias("id"), F.col(text_col)), text_col)
+                   .where("id IS NOT NULL AND sketch IS NOT NULL").select("site", "id", "sketch"), "page_sketches")
+    keys = pages.select(F.xxhash64("site").alias("site"), "id", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    firsts = stored(keys.groupBy("site", "key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where("first < last").drop("last"), "first_pages")
+    pairs = keys.join(firsts, ["site", "key"]).where("first < id").select("id", "first").distinct()
+    met = pairs.join(pages.select("id", "sketch"), "id") \
+        .join(pages.select(F.col("id").alias("first"), F.col("sketch").alias("first_sketch")), "first")
+    least = F.slice(F.array_sort(F.array_union("sketch", "first_sketch")), 1, SKETCH)
+    shared = F.array_intersect(F.array_intersect(least, "sketch"), "first_sketch")
+    return met.where(F.size(shared) >= COPY_SIMILARITY * F.size(least)).select("id").distinct()
+
+
 def page_text(html: Column) -> Column:
     """Visible text of a page, one line per block element."""
     pieces = F.split(F.regexp_replace(html, HIDDEN, "\n"), LINE_TAGS)

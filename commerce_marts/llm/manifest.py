@@ -27,26 +27,29 @@ TOP = -1
 
 ROWS_SHIFT = 33  # monotonically_increasing_id: partition above, row within it below
 
-def _siblings(path: str) -> str:
-    """SQL: the digests beside the nodes of ``path``, in order."""
-    return f"array_join(transform({path}, s -> concat(s.before, s.after)), '')"
+def _siblings(so_far: str, path: str) -> str:
+    """SQL: ``so_far`` and the digests beside the nodes of ``path``, in order."""
+    return f"aggregate({path}, {so_far}, (all, s) -> concat(all, s.before, s.after))"
 
 
 def _folded(digest: str, path: str) -> str:
     """SQL: where ``digest`` leads to along ``path``."""
-    return f"aggregate({path}, {digest}, (h, s) -> sha2(concat(s.before, h, s.after), 256))"
+    return f"""unhex(aggregate({path}, lower(hex({digest})),
+        (h, s) -> sha2(concat(lower(hex(s.before)), h, lower(hex(s.after))), 256)))"""
 
 
+#: Digests climb as bytes, half as long as their hex text, since every step moves all rows.
 CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
-  SELECT leaf, subroot, parent, {_siblings("path")} AS siblings, {_folded("leaf.claim", "path")} AS digest
+  SELECT leaf, subroot, parent, {_siblings("X''", "path")} AS siblings, {_folded("leaf.claim", "path")} AS digest
   FROM {{leaves}}
   UNION ALL
-  SELECT c.leaf, coalesce(c.subroot, n.subroot), n.parent, concat(c.siblings, {_siblings("n.path")}),
+  SELECT c.leaf, coalesce(c.subroot, n.subroot), n.parent, {_siblings("c.siblings", "n.path")},
          {_folded("c.digest", "n.path")}
   FROM climb c JOIN {{nodes}} n ON c.parent = n.node
 )
-SELECT leaf.*, subroot, sha2(siblings, 256) AS proof_sha256, digest AS folded_root
+SELECT leaf.id, lower(hex(leaf.leaf)) AS leaf, lower(hex(subroot)) AS subroot,
+       sha2(lower(hex(siblings)), 256) AS proof_sha256, lower(hex(digest)) AS folded_root
 FROM climb WHERE parent IS NULL
 """
 
@@ -101,8 +104,8 @@ def raised(nodes: DataFrame, height: int) -> DataFrame:
     def step(i: int, at: Column) -> Column:
         own = F.floor(at / FAN_OUT ** i).cast("int")
         run = F.slice(F.col(f"level{i}"), own - own % FAN_OUT + 1, F.lit(FAN_OUT))
-        return F.struct(F.array_join(F.slice(run, F.lit(1), own % FAN_OUT), "").alias("before"),
-                        F.array_join(F.slice(run, own % FAN_OUT + 2, F.lit(FAN_OUT)), "").alias("after"))
+        return F.struct(F.unhex(F.array_join(F.slice(run, F.lit(1), own % FAN_OUT), "")).alias("before"),
+                        F.unhex(F.array_join(F.slice(run, own % FAN_OUT + 2, F.lit(FAN_OUT)), "")).alias("after"))
 
     tree, done = F.col("tree"), F.col("size") <= BLOCK
     steps = sum((F.col("size") > FAN_OUT ** i).cast("int") for i in range(SPAN))
@@ -110,7 +113,7 @@ def raised(nodes: DataFrame, height: int) -> DataFrame:
         .when(tree != TOP, node_key(F.lit(TOP).cast("long"), 0, tree))
     members = F.transform("nodes", lambda node, at: F.struct(
         node_key(tree, height, node["place"]).alias("node"), node["leaf"].alias("leaf"), parent.alias("parent"),
-        F.when((tree == TOP) & F.lit(height == 0), node["digest"]).alias("subroot"),
+        F.when((tree == TOP) & F.lit(height == 0), F.unhex(node["digest"])).alias("subroot"),
         F.slice(F.array(*[step(i, at) for i in range(SPAN)]), F.lit(1), steps).alias("path")))
     return blocks.withColumn("members", members).select(
         "tree", F.col("block").alias("place"), F.ceil(F.col("size") / BLOCK).alias("size"),
@@ -179,7 +182,7 @@ def manifest_proofs(docs: DataFrame, leaf: Column, claim: Column, group_col: str
     leaves = rows.join(groups.withColumnsRenamed({"group": "of", "number": "tree"}),
                        F.col("group").eqNullSafe(F.col("of"))) \
         .select("tree", (F.col("number") - F.col("first")).alias("place"), "size", F.col("leaf").alias("digest"),
-                F.struct("id", "leaf", "claim").alias("leaf"))
+                F.struct("id", F.unhex("leaf").alias("leaf"), F.unhex("claim").alias("claim")).alias("leaf"))
     heights, subroots = build_trees(leaves, "source_trees")
     top = subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"),
                           F.lit(groups.count()).alias("size"), "digest", nodes_leaf(leaves))
