@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_marts.llm.decontamination import drop_leaking
-from commerce_marts.llm.line_dedup import drop_site_boilerplate
+from commerce_marts.llm.line_dedup import drop_site_boilerplate, further_copies
 from commerce_marts.llm.mixing import mixed_texts, plan_mix
 from commerce_marts.llm.simhash import near_duplicates
 from commerce_marts.llm.tables import read_corpus, stored
@@ -37,10 +37,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     Copies are still among the documents. Within a source each group of near copies counts
     as one document, or the lines of a widely copied text would go from all its copies.
     """
-    groups = near_duplicates(docs).select(F.col("id").alias("doc_id"), "component")
-    members = stored(docs.select("doc_id", "source").join(groups, "doc_id"), "copy_groups")
-    firsts = members.groupBy("source", "component").agg(F.min("doc_id").alias("doc_id"))
-    copies = members.join(firsts.select("doc_id"), "doc_id", "left_anti").withColumnRenamed("doc_id", "id")
+    copies = further_copies(docs, "source")
     return drop_site_boilerplate(docs, "source", counted=without_ids(docs, copies, "further_copies")) \
         .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
