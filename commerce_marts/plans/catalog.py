@@ -15,9 +15,9 @@ from ..operators.rollups import primary_taxon, product_rollups
 from ..operators.versions import best_version, current_rows, top_per_group
 from ..session import new_work_dir
 from ..sources.readers import read_table
-from ..sources.sinks import upsert_partitioned
 from .common import open_sources
 from .dimensions import DIM_TAXONS_SQL, dim_taxons_frame
+from .order_products import refresh_order_products
 from .quality import check_not_null
 from .listings import CURRENT_LISTINGS_SQL, LISTING_PRIMARY_TAXON_SQL, current_listings
 
@@ -168,33 +168,12 @@ ORDER_PRODUCT_COLUMNS = ["order_id", "order_number", "store_id", "vendor_id", "p
                          "product_name", "created_at"]
 
 
-def order_product_pairs(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Current orders paired with current products of the same store and vendor.
-
-    Many-to-many by design: an order appears once per matching product, so
-    order totals must never be summed over this relation.
-    """
-    o = current_rows(orders.select(
-        "id", "number", "store_id", "vendor_id", "created_at", "_airbyte_extracted_at")).where(
-        F.col("store_id").isNotNull() & F.col("vendor_id").isNotNull())
-    p = current_rows(products.select(
-        "id", "name", "store_id", "vendor_id", "_airbyte_extracted_at")).where(
-        F.col("store_id").isNotNull() & F.col("vendor_id").isNotNull()).select(
-        F.col("id").alias("product_id"), F.col("name").alias("product_name"),
-        F.col("store_id").alias("_ps"), F.col("vendor_id").alias("_pv"))
-    pairs = o.join(p, (o["store_id"] == p["_ps"]) & (o["vendor_id"] == p["_pv"]), "inner")
-    return pairs.select(F.col("id").alias("order_id"), F.col("number").alias("order_number"),
-                        "store_id", "vendor_id", "product_id", "product_name", "created_at")
-
-
 def fct_orders_products(spark: SparkSession, source_dir: str, target: str | None = None
                         ) -> DataFrame:
-    """Upsert order-product pairs on (order_id, product_id) into a day-partitioned fact."""
+    """Bring the order-product fact up to date with the current orders and products, and return it."""
     src = open_sources(spark, source_dir)
     target = target or new_work_dir(spark, "fct_orders_products") + "/fct_orders_products"
-    pairs = order_product_pairs(src["shop_orders"], src["products"])
-    upsert_partitioned(spark, pairs, target, ["order_id", "product_id"], "created_at",
-                       f"{target}__staging", ["order_id", "product_id"])
+    refresh_order_products(spark, src["shop_orders"], src["products"], target)
     stored = read_table(spark, target)
     missing = check_not_null(stored, ["order_id"]).first()
     if not missing.passed:

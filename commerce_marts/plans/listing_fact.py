@@ -275,13 +275,13 @@ def listing_states(spark: SparkSession, target: str) -> DataFrame | None:
     if not folders:
         _start_generation(read_table(spark, target), target, 1)
     elif batch and f"{states_path(target)}/{generation}/{batch}" not in folders:
-        _add_states(spark, target, batch)
+        add_states(spark, target, batch)
     elif len(folders) > BATCHES_PER_GENERATION:
         _start_generation(spark.read.parquet(*folders), target, generation + 1)
     return spark.read.parquet(*_state_folders(spark, target)[1])
 
 
-def _add_states(spark: SparkSession, target: str, batch: str) -> None:
+def add_states(spark: SparkSession, target: str, batch: str) -> None:
     generation, _ = _state_folders(spark, target)
     _state_rows(read_table(spark, f"{target}__staging/{batch}/batch")).write.mode("overwrite").parquet(
         f"{states_path(target)}/{generation}/{batch}")
@@ -317,7 +317,7 @@ def load_cycles(spark: SparkSession, src: Sources, target: str, listings: DataFr
     info = upsert_partitioned(spark, keyed, target, FACT_KEYS, FACT_PARTITION_TS, staging,
                               FACT_CLUSTER, batch_id)
     if states is not None:
-        _add_states(spark, target, batch_id)
+        add_states(spark, target, batch_id)
     return info
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.readers import read_table
 from ..sources.sinks import write_partitioned, write_table
-from .catalog import order_product_pairs
+from .order_products import order_side, pairs_of, product_side
 from .common import extraction_as_of, open_sources, output_dir
 from .listing_fact import FACT_CLUSTER, FACT_PARTITION_TS, build_cycles, with_surrogate_keys
 from .orders import stg_orders_frame, stg_products_frame
@@ -98,7 +98,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None =
             keyed = with_surrogate_keys(spark, build_cycles(src, src["listings"]), src, as_of)
             write_partitioned(keyed, path, FACT_PARTITION_TS, FACT_CLUSTER)
         else:
-            write_partitioned(order_product_pairs(src["shop_orders"], src["products"]), path,
+            write_partitioned(pairs_of(order_side(src["shop_orders"]), product_side(src["products"])), path,
                               "created_at", ["order_id", "product_id"])
         report.append((table, "build", "built", None))
         run_checks(table, read_table(spark, path))

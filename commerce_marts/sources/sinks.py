@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,7 +64,7 @@ def _touched_days(staged: DataFrame, day: str) -> list:
     return [r[0] for r in staged.select(day).distinct().collect()]
 
 
-def _day_filter(day: str, days: list):
+def partition_filter(day: str, days: list) -> Column:
     non_null = [d for d in days if d is not None]
     cond = F.col(day).isin(non_null) if non_null else F.lit(False)
     if any(d is None for d in days):
@@ -110,7 +110,7 @@ def _merge_staged(spark: SparkSession, stage: str, target: str, keys: list[str],
         if not days:
             _write_marker(spark, f"{stage}/_COMMITTED", {"days": 0})
             return {"days": 0}
-        current = read_table(spark, target).where(_day_filter(day, days))
+        current = read_table(spark, target).where(partition_filter(day, days))
         # NULL keys match too, or a replayed batch would add its rows a second time.
         replaced = staged.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
         kept = current.join(replaced, reduce(and_, [
@@ -132,6 +132,41 @@ def _merge_staged(spark: SparkSession, stage: str, target: str, keys: list[str],
     return info
 
 
+def append_partitioned(spark: SparkSession, batch: DataFrame, target: str, ts_col: str, staging_root: str,
+                       cluster_by: list[str], batch_id: str | None = None) -> None:
+    """Add ``batch`` to a day-partitioned table, also beside equal rows, without rewriting a stored file.
+
+    The batch's files are staged whole, then each is moved into its day's folder. A file keeps its
+    name, so a move that was interrupted is finished by :func:`replay_pending` and no row
+    is lost or stored twice. Columns new to the table read as NULL in its older rows.
+    """
+    replay_pending(spark, staging_root, target)
+    day = day_column(ts_col)
+    stage = f"{staging_root}/{batch_id or uuid.uuid4().hex[:12]}"
+    write_table(batch.withColumn(day, F.to_date(F.col(ts_col))), f"{stage}/batch")
+    clustered(read_table(spark, f"{stage}/batch"), cluster_by, day) \
+        .write.mode("overwrite").partitionBy(day).parquet(f"{stage}/files")
+    _mark_staged(spark, stage, {"kind": "append"})
+    _move_in(spark, stage, target)
+
+
+def _move_in(spark: SparkSession, stage: str, target: str) -> None:
+    fs, jvm = _fs(spark, target)
+    root = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(f"{stage}/files")).toString()
+    files = fs.listFiles(jvm.org.apache.hadoop.fs.Path(root), True)
+    while files.hasNext():
+        file = files.next().getPath()
+        place = jvm.org.apache.hadoop.fs.Path(f"{target}{file.toString()[len(root):]}")
+        if file.getName().endswith(".parquet") and not fs.exists(place):
+            fs.mkdirs(place.getParent())
+            if not fs.rename(file, place):
+                raise OSError(f"cannot move {file} to {place}")
+    held = read_table(spark, target).schema
+    added = read_table(spark, f"{stage}/batch").schema
+    record_schema(spark, target, T.StructType(held.fields + [f for f in added if f.name not in held.names]))
+    _write_marker(spark, f"{stage}/_COMMITTED", {"kind": "append"})
+
+
 def last_stage(spark: SparkSession, staging_root: str) -> str | None:
     """Name of the newest staged batch, from one small file, however many batches came before."""
     progress = f"{staging_root}/{PROGRESS_FILE}"
@@ -144,6 +179,12 @@ def _mark_staged(spark: SparkSession, stage: str, meta: dict) -> None:
     _write_marker(spark, f"{root}/{PROGRESS_FILE}", {"stage": name})
 
 
+def record_stage(spark: SparkSession, stage: str) -> None:
+    """Name a batch whose rows are already in the table as the newest finished one."""
+    _write_marker(spark, f"{stage}/_COMMITTED", {})
+    _mark_staged(spark, stage, {})
+
+
 def replay_pending(spark: SparkSession, staging_root: str, target: str) -> int:
     """Finish the newest staged batch if it is uncommitted.
 
@@ -156,6 +197,8 @@ def replay_pending(spark: SparkSession, staging_root: str, target: str) -> int:
     meta = _read_marker(spark, f"{stage}/_STAGED")
     if meta.get("kind") == "latest":
         _swap_in(spark, stage, target, meta["part_col"], meta.get("key"), meta.get("emptied", []))
+    elif meta.get("kind") == "append":
+        _move_in(spark, stage, target)
     else:
         _merge_staged(spark, stage, target, meta["keys"], meta["ts_col"], meta["cluster_by"])
     return 1
@@ -230,17 +273,27 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
             newest.select(key).distinct(), key, "left_semi").select(part_col)
         # Bounded by the number of partitions (days or hash buckets).
         parts = [r[0] for r in newest.select(part_col).union(old_parts).distinct().collect()]
-        current = stored.where(_day_filter(part_col, parts))
+        current = stored.where(partition_filter(part_col, parts))
         merged = latest_per_key(current.unionByName(newest, allowMissingColumns=True),
                                 [key], [version_col])
     else:
         merged, parts = newest, []
+    replace_partitions(spark, merged, parts, target, part_col, key, stage)
+    return {"batch": batch_id}
+
+
+def replace_partitions(spark: SparkSession, merged: DataFrame, parts: Sequence, target: str, part_col: str,
+                       key: str, stage: str) -> None:
+    """Make ``merged`` the whole content of the partitions ``parts`` of a table, by way of the folder ``stage``.
+
+    The rows may come from these partitions themselves. Once staged, an interrupted swap is finished by
+    :func:`replay_pending`. Partitions that ``merged`` has no rows for are emptied.
+    """
     merged.write.mode("overwrite").parquet(f"{stage}/merged")
     filled = {r[0] for r in read_table(spark, f"{stage}/merged").select(part_col).distinct().collect()}
     emptied = [NULL_PARTITION if p is None else str(p) for p in parts if p not in filled]
     _mark_staged(spark, stage, {"kind": "latest", "part_col": part_col, "key": key, "emptied": emptied})
     _swap_in(spark, stage, target, part_col, key, emptied)
-    return {"batch": batch_id}
 
 
 def _swap_in(spark: SparkSession, stage: str, target: str, part_col: str,
