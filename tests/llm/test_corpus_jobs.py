@@ -131,6 +131,47 @@ def test_leaks_with_longer_values_and_inserted_words(spark):
     assert 0.5 < got[3][0] < 1 and got[3][1:] == (0, True)
 
 
+def test_leaks_with_leading_names_and_equal_values(spark):
+    # Made-up questions and rewordings.
+    names = "{0} has {2} apples. {0} gives {3} apples to {1} and eats {4}. How many apples are left for {0} now?"
+    asked = names.format("Anna", "Tom", 12, 5, 3)
+    rows = [(1, names.format("Boris", "Ken", 20, 7, 6)), (2, names.format("Boris", "Ken", 9, 4, 4)),
+            (3, names.format("Mary Ann", "Ken", "1,500", 4.5, 2)),
+            (4, names.format("Boris", "Ken", 9, 4, 2).replace("for Boris", "for Ken"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, asked)], "item_id long, text string")
+    assert {r["id"] for r in find_leaks(docs, items).collect()} == {1, 2, 3}
+
+
+def test_most_generated_rewordings_are_found(spark):
+    """Made-up questions, each reworded with other names, numbers and units inside another text."""
+    dice = random.Random(5)
+    people, units = ["Anna", "Boris", "Carla", "Dmitri", "Eve", "Farid", "Mary Ann", "Li Wei"], ["km", "kg", "hours", "litres"]
+    items, docs = [], []
+    for i in range(60):
+        body = words(i, 25).split()
+        for at, slot in zip(sorted(dice.sample(range(2, 24), 6), reverse=True), ["{a}", "{n}", "{a}", "{m} {u}", "{b}", "{n}"]):
+            body.insert(at, slot)
+        question = " ".join(body) + "?"
+
+        def filled():
+            a, b = dice.sample(people, 2)
+            return question.format(a=a, b=b, n=dice.randrange(2, 5000), m=dice.randrange(2, 90) / 2, u=dice.choice(units))
+        items.append((i, filled()))
+        docs.append((i, f"{words(900 + i, 40)}. {filled()} {words(500 + i, 40)}"))
+    found = {(r["id"], r["item"]) for r in find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert all(doc == item for doc, item in found) and len(found) >= 0.9 * len(items)
+
+
+def test_tables_of_numbers_match_by_their_values(spark):
+    numbers = " ".join(str(i * 37 % 1000) for i in range(24))
+    long = " ".join(str(i * 7919 % 100_003) for i in range(100_000))
+    docs = spark.createDataFrame([(1, long), (2, f"so {numbers} end"), (3, f"{long} {numbers}")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, numbers)], "item_id long, text string")
+    assert {r["id"] for r in find_leaks(docs, items).collect()} == {2, 3}
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     dice = random.Random(2)
     long = "é" * 700
