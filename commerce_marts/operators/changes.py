@@ -43,21 +43,19 @@ def classify_change(stock: Column, price: Column, approved: Column, published: C
             .otherwise(ev("listing", "unpublished")))
 
 
-def cycle_marks(rows: DataFrame, stored_mark, ts: str, cycle: str) -> DataFrame:
-    """High-water mark before each cycle: the stored mark raised by all earlier cycles.
+def cycle_marks(rows: DataFrame, stored: DataFrame | None, ts: str, cycle: str) -> DataFrame:
+    """High-water mark before each cycle: the greatest timestamp of all earlier cycles.
 
-    One row per cycle (bounded by the cycles in one call, e.g. days in a
-    micro-batch). Loading a cycle raises the mark to the cycle's own greatest
-    timestamp whenever that exceeds the mark, so the mark before cycle ``k`` is
-    the greatest timestamp over the stored rows and all rows of cycles before ``k``.
+    ``stored`` are rows of former loads with the ``cycle`` that brought them; rows without one count as the
+    earliest. A cycle that was loaded in part before, such as a day whose rows arrive several times, so keeps the mark it
+    began with. One row per cycle (bounded by the cycles loaded, e.g. days).
     """
-    per_cycle = rows.groupBy(cycle).agg(F.max(ts).alias("_cycle_max"))
-    running = Window.orderBy(cycle).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_cycle.withColumn("_earlier", F.max("_cycle_max").over(running))
-    start = F.lit(stored_mark).cast("timestamp_ntz") if stored_mark is not None else F.lit(
-        None).cast("timestamp_ntz")
-    # greatest() skips NULLs: a NULL stored mark means nothing was stored yet.
-    return marks.select(cycle, F.greatest(start, F.col("_earlier")).alias("_mark"))
+    peaks = rows.select(F.col(cycle).cast("long").alias(cycle), ts)
+    if stored is not None:
+        peaks = peaks.unionByName(stored.select(cycle, ts))
+    running = Window.orderBy(F.col(cycle).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    return peaks.groupBy(cycle).agg(F.max(ts).alias("_peak")) \
+        .select(cycle, F.max("_peak").over(running).alias("_mark")).where(F.col(cycle).isNotNull())
 
 
 def newer_than_mark(rows: DataFrame, marks: DataFrame, ts: str, cycle: str) -> DataFrame:
@@ -76,9 +74,9 @@ def previous_states(loaded: DataFrame, stored: DataFrame | None, key: str, ts: s
                     ) -> tuple[DataFrame | None, list[str]]:
     """The latest row stored before each cycle, per key: ``(frame, join_keys)``.
 
-    ``stored`` holds the fact's existing rows of the loaded keys. Within one call, rows loaded by
-    earlier cycles count as stored for later cycles; every loaded row is newer
-    than all rows stored before its cycle, so the latest earlier state is the
+    ``stored`` holds the fact's existing rows of the loaded keys, with the ``cycle`` that brought them if there
+    are several. Within one call, rows loaded by earlier cycles count as stored for later cycles, and every
+    loaded row is newer than all rows of earlier cycles, so the latest earlier state is the
     last row of the most recent earlier cycle that touched the key. States are
     reduced to one row per (key, cycle) with a partial aggregate (a hot key
     collapses map-side), and a window over those few rows per key finds the
@@ -86,18 +84,15 @@ def previous_states(loaded: DataFrame, stored: DataFrame | None, key: str, ts: s
     """
     state = F.struct(*[F.col(c) for c in state_cols])
     order = F.struct(F.col(ts).alias("t"))
-    hist = None
-    if stored is not None:
-        hist = stored.groupBy(key).agg(F.max_by(state, order).alias("_state"))
     if not multi_cycle:
-        if hist is None:
+        if stored is None:
             return None, [key]
-        return hist.withColumnRenamed("_state", "_prev"), [key]
-    frames = (loaded.groupBy(key, cycle).agg(F.max_by(state, order).alias("_state"))
-              .select(key, F.col(cycle).cast("long").alias(cycle), "_state"))
-    if hist is not None:
-        frames = frames.unionByName(
-            hist.select(key, F.lit(None).cast("long").alias(cycle), "_state"))
+        return stored.groupBy(key).agg(F.max_by(state, order).alias("_prev")), [key]
+    columns = [key, ts, *state_cols]
+    rows = loaded.select(*columns, F.col(cycle).cast("long").alias(cycle))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*columns, cycle))
+    frames = rows.groupBy(key, cycle).agg(F.max_by(state, order).alias("_state"))
     w = (Window.partitionBy(key).orderBy(F.col(cycle).asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, -1))
     prev = F.last("_state", ignorenulls=True).over(w)

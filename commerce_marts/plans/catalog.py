@@ -13,12 +13,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import both_true, is_live, name_key, trim_upper
 from ..operators.rollups import primary_taxon, product_rollups
 from ..operators.versions import best_version, current_rows, top_per_group
-from ..session import new_work_dir
-from ..sources.readers import read_table
 from .common import open_sources
 from .dimensions import DIM_TAXONS_SQL, dim_taxons_frame
-from .order_products import refresh_order_products
-from .quality import check_not_null
 from .listings import CURRENT_LISTINGS_SQL, LISTING_PRIMARY_TAXON_SQL, current_listings
 
 
@@ -164,23 +160,6 @@ def category_stock_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.coalesce("units", F.lit(0)).cast("long").alias("units")))
 
 
-ORDER_PRODUCT_COLUMNS = ["order_id", "order_number", "store_id", "vendor_id", "product_id",
-                         "product_name", "created_at"]
-
-
-def fct_orders_products(spark: SparkSession, source_dir: str, target: str | None = None
-                        ) -> DataFrame:
-    """Bring the order-product fact up to date with the current orders and products, and return it."""
-    src = open_sources(spark, source_dir)
-    target = target or new_work_dir(spark, "fct_orders_products") + "/fct_orders_products"
-    refresh_order_products(spark, src["shop_orders"], src["products"], target)
-    stored = read_table(spark, target)
-    missing = check_not_null(stored, ["order_id"]).first()
-    if not missing.passed:
-        raise ValueError(f"fct_orders_products: {missing.failures} rows without order_id")
-    return stored.select(*ORDER_PRODUCT_COLUMNS)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CURRENT_PRODUCTS_SQL = """
@@ -270,16 +249,6 @@ SELECT m.id AS merchant_id, m.name,
 FROM merchants m
 """
 
-FCT_ORDERS_PRODUCTS_SQL = f"""
-WITH o AS (
-  SELECT * FROM shop_orders
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _airbyte_extracted_at DESC) = 1
-), p AS ({_CURRENT_PRODUCTS_SQL})
-SELECT o.id AS order_id, o.number AS order_number, o.store_id, o.vendor_id,
-       p.id AS product_id, p.name AS product_name, o.created_at
-FROM o JOIN p ON p.store_id = o.store_id AND p.vendor_id = o.vendor_id
-"""
-
 CATEGORY_STOCK_ROLLUP_SQL = f"""
 WITH cur AS ({CURRENT_LISTINGS_SQL}),
 pt AS ({LISTING_PRIMARY_TAXON_SQL}),

@@ -33,7 +33,7 @@ from ..operators.rollups import primary_taxon, product_rollups
 from ..operators.versions import latest_per_key
 from ..session import new_work_dir
 from ..sources.readers import Sources, folder_names, read_table, recorded_schema, table_exists
-from ..sources.sinks import (last_stage, marker_exists, replay_pending, upsert_partitioned, void_stages,
+from ..sources.sinks import (append_partitioned, last_stage, marker_exists, replay_pending, upsert_partitioned, void_stages,
                              write_marker, write_partitioned, write_table)
 from .common import extraction_as_of, open_sources
 from .dimensions import CALENDAR_END, CALENDAR_START, dim_listing_events_frame
@@ -156,14 +156,16 @@ def build_cycles(src: Sources, listings: DataFrame, stored: DataFrame | None = N
     """Classified fact rows for one or more load cycles over ``listings``.
 
     ``cycle_col`` orders several cycles (e.g. extraction days) applied in one
-    pass; without it all rows form one cycle. ``stored`` is the fact's existing
-    rows and ``stored_mark`` their greatest ``updated_at`` (None: first load).
+    pass; without it all rows form one cycle. ``stored`` are the states of the fact's existing
+    rows (None: first load), and ``stored_mark`` the greatest ``updated_at`` stored before
+    the first of the cycles. Rows of several cycles keep theirs as ``load_cycle``.
     """
     multi = cycle_col is not None
     rows = newer_than(listings, stored_mark).withColumn(
         "_cycle", F.col(cycle_col).cast("long") if multi else F.lit(1))
     if multi:
-        marks = cycle_marks(rows, stored_mark, "updated_at", "_cycle")
+        stored = stored.withColumnRenamed("load_cycle", "_cycle") if stored is not None else None
+        marks = cycle_marks(rows, stored, "updated_at", "_cycle")
         rows = newer_than_mark(rows, marks, "updated_at", "_cycle")
     if stored is not None:
         stored = stored.join(rows.select(F.col("id").alias("listing_id")).distinct(), "listing_id",
@@ -172,9 +174,8 @@ def build_cycles(src: Sources, listings: DataFrame, stored: DataFrame | None = N
     facts = attach_attributes(rows.drop(cycle_col) if multi else rows, attrs, primary)
     prev, keys = previous_states(facts, stored, "listing_id", "updated_at", "_cycle",
                                  STATE_COLUMNS, multi)
-    if prev is not None and not multi:
-        keys = ["listing_id"]
-    return classify(facts, prev, keys).drop("_cycle")
+    classified = classify(facts, prev, keys)
+    return classified.withColumnRenamed("_cycle", "load_cycle") if multi else classified.drop("_cycle")
 
 
 def first_load_rows(src: Sources) -> DataFrame:
@@ -227,7 +228,7 @@ def with_surrogate_keys(spark: SparkSession, facts: DataFrame, src: Sources,
         ).otherwise(F.lit(UNKNOWN)).alias("created_date_sk"),
         sk("stock_location_nk", "_stock_location_nk_known").alias("stock_location_sk"),
         sk("taxon_nk").alias("taxon_sk"), F.col("event_id").cast("string").alias("listing_event_sk"),
-        *[c for c in FACT_COLUMNS if c != "listing_id"])
+        *[c for c in FACT_COLUMNS if c != "listing_id"], *[c for c in facts.columns if c == "load_cycle"])
     return audit_columns(keyed, as_of)
 
 
@@ -243,7 +244,9 @@ def states_path(target: str) -> str:
 
 
 def _state_rows(facts: DataFrame) -> DataFrame:
-    return facts.select("listing_id", "updated_at", *STATE_COLUMNS)
+    """The compared values of stored rows, with the cycle that brought them if there were several."""
+    cycle = F.col("load_cycle") if "load_cycle" in facts.columns else F.lit(None)
+    return facts.select("listing_id", "updated_at", *STATE_COLUMNS, cycle.cast("long").alias("load_cycle"))
 
 
 def _state_folders(spark: SparkSession, target: str) -> tuple[int, list[str]]:
@@ -257,8 +260,12 @@ def _state_folders(spark: SparkSession, target: str) -> tuple[int, list[str]]:
 
 
 def _start_generation(rows: DataFrame, target: str, generation: int) -> None:
-    latest_per_key(_state_rows(rows), ["listing_id"], ["updated_at"]).write.mode("overwrite").parquet(
-        f"{states_path(target)}/{generation}/base")
+    """Reduce states to one per listing, and one more for the newest cycle, which can still go on."""
+    states = _state_rows(rows)
+    newest = states.agg(F.max("load_cycle")).first()[0]
+    latest_per_key(states.withColumn("open", F.coalesce(F.col("load_cycle") == F.lit(newest), F.lit(False))),
+                   ["listing_id", "open"], ["updated_at"]).drop("open") \
+        .write.mode("overwrite").parquet(f"{states_path(target)}/{generation}/base")
 
 
 def listing_states(spark: SparkSession, target: str) -> DataFrame | None:
@@ -278,7 +285,7 @@ def listing_states(spark: SparkSession, target: str) -> DataFrame | None:
         add_states(spark, target, batch)
     elif len(folders) > BATCHES_PER_GENERATION:
         _start_generation(spark.read.parquet(*folders), target, generation + 1)
-    return spark.read.parquet(*_state_folders(spark, target)[1])
+    return _state_rows(spark.read.option("mergeSchema", "true").parquet(*_state_folders(spark, target)[1]))
 
 
 def add_states(spark: SparkSession, target: str, batch: str) -> None:
@@ -296,7 +303,9 @@ def load_cycles(spark: SparkSession, src: Sources, target: str, listings: DataFr
     only ever raised by committed rows. The mark and each listing's previous
     state come from the states kept beside the fact, and the new listing versions
     are copied once, so a cycle costs in proportion to its batch. Rows are upserted
-    on ``(listing_id, updated_at)``; only the touched day partitions are rewritten.
+    on ``(listing_id, updated_at)``; only the touched day partitions are rewritten. Rows of
+    several cycles are appended, and the newest cycle may go on in the next load: its further rows
+    are compared with what was stored before it began.
 
     A missing target, or one whose first write was cut short, is written whole and once.
     """
@@ -309,13 +318,22 @@ def load_cycles(spark: SparkSession, src: Sources, target: str, listings: DataFr
     replay_pending(spark, staging, target)
     states, mark = listing_states(spark, target), None
     if states is not None:
-        mark = states.agg(F.max("updated_at")).first()[0]
+        before = states
+        if cycle_col:
+            first = listings.agg(F.min(cycle_col).cast("long")).first()[0]
+            before = states.where(F.col("load_cycle").isNull() | (F.col("load_cycle") < F.lit(first)))
+        mark = before.agg(F.max("updated_at")).first()[0]
         write_table(newer_than(listings, mark), f"{staging}/{batch_id}/listings")
         listings = read_table(spark, f"{staging}/{batch_id}/listings")
     facts = build_cycles(src, listings, states, mark, cycle_col)
     keyed = with_surrogate_keys(spark, facts, src, as_of)
-    info = upsert_partitioned(spark, keyed, target, FACT_KEYS, FACT_PARTITION_TS, staging,
-                              FACT_CLUSTER, batch_id)
+    if cycle_col and states is not None:
+        # A part of a day can bring a version that another part brought before; both stay, as in a whole day.
+        append_partitioned(spark, keyed, target, FACT_PARTITION_TS, staging, FACT_CLUSTER, batch_id)
+        info = {"days": None}
+    else:
+        info = upsert_partitioned(spark, keyed, target, FACT_KEYS, FACT_PARTITION_TS, staging,
+                                  FACT_CLUSTER, batch_id)
     if states is not None:
         add_states(spark, target, batch_id)
     return info

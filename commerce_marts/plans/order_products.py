@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.versions import current_rows
+from ..session import new_work_dir
 from ..sources.readers import read_table, table_exists
 from ..sources.sinks import (day_column, last_stage, partition_filter, record_stage, replace_partitions, replay_pending,
                              write_partitioned, write_table)
+from .common import open_sources
 
 PAIR_KEY = ["order_id", "product_id"]
 PAIR_VALUES = ["order_number", "store_id", "vendor_id", "product_name", "created_at"]
@@ -99,3 +101,31 @@ def refresh_order_products(spark: SparkSession, orders: DataFrame, products: Dat
         merged = stored.join(changes.select(*PAIR_KEY), PAIR_KEY, "left_anti").unionByName(added, allowMissingColumns=True)
         replace_partitions(spark, merged, days, target, day, PAIR_KEY[0], stage)
     return changes.select(*PAIR_KEY, "change", F.coalesce("new", "old").alias("pair")).select(*PAIR_KEY, "change", "pair.*")
+
+
+def fct_orders_products(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the order-product fact up to date with the current orders and products, and return it."""
+    src = open_sources(spark, source_dir)
+    target = target or new_work_dir(spark, "fct_orders_products") + "/fct_orders_products"
+    refresh_order_products(spark, src["shop_orders"], src["products"], target)
+    stored = read_table(spark, target).select(
+        "order_id", "order_number", *MEETING, "product_id", "product_name", "created_at")
+    if not stored.where("order_id IS NULL").isEmpty():
+        raise ValueError("fct_orders_products has rows without order_id")
+    return stored
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FCT_ORDERS_PRODUCTS_SQL = """
+WITH o AS (
+  SELECT * FROM shop_orders
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _airbyte_extracted_at DESC) = 1
+), p AS (
+  SELECT * FROM products
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _airbyte_extracted_at DESC) = 1
+)
+SELECT o.id AS order_id, o.number AS order_number, o.store_id, o.vendor_id,
+       p.id AS product_id, p.name AS product_name, o.created_at
+FROM o JOIN p ON p.store_id = o.store_id AND p.vendor_id = o.vendor_id
+"""

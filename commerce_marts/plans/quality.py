@@ -21,11 +21,12 @@ from ..sources.readers import schema_problems, table_path
 from ..sources.schemas import ID_COLUMNS, RAW_TABLES
 from .common import extraction_as_of, open_sources
 from .dimensions import (dim_dates_frame,
-                         dim_listing_events_frame, dim_product_frame, dim_stock_locations_frame,
+                         dim_listing_events_frame, dim_options_frame, dim_product_frame, dim_stock_locations_frame,
                          dim_stores_frame, dim_taxons_frame, dim_variants_frame,
                          dim_vendor_frame, dim_vendors_frame, dim_websites_frame)
 from .listing_fact import FCT_LISTING_FIRST_LOAD_SQL, build_cycles, with_surrogate_keys
-from .dimensions import (DIM_DATES_SQL, DIM_LISTING_EVENTS_SQL, DIM_PRODUCT_SQL, DIM_STORES_SQL,
+from .order_products import FCT_ORDERS_PRODUCTS_SQL, order_side, pairs_of, product_side
+from .dimensions import (DIM_DATES_SQL, DIM_LISTING_EVENTS_SQL, DIM_OPTIONS_SQL, DIM_PRODUCT_SQL, DIM_STORES_SQL,
                          DIM_TAXONS_SQL, DIM_VARIANTS_SQL, DIM_VENDOR_SQL, DIM_VENDORS_SQL,
                          DIM_WEBSITES_SQL, DIM_STOCK_LOCATIONS_SQL)
 
@@ -182,6 +183,7 @@ def dimension_frames(spark: SparkSession, src) -> dict[str, DataFrame]:
         "dim_stock_locations": dim_stock_locations_frame(src["stock_locations"]),
         "dim_dates": dim_dates_frame(spark, as_of),
         "dim_listing_events": dim_listing_events_frame(spark),
+        "dim_options": dim_options_frame(src["option_values"], src["option_types"]),
     }
 
 
@@ -268,6 +270,7 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     src = open_sources(spark, source_dir)
     tables = dimension_frames(spark, src)
     tables["fct_listing"] = keyed_first_load(spark, source_dir)
+    tables["fct_orders_products"] = pairs_of(order_side(src["shop_orders"]), product_side(src["products"]))
     return declared_checks(tables)
 
 
@@ -543,7 +546,7 @@ FROM ({FCT_LISTING_FIRST_LOAD_SQL})
 
 
 def _suite_sql() -> str:
-    tables = dict(_DIM_SQL, fct_listing=_FACT_KEYS_SQL)
+    tables = dict(_DIM_SQL, fct_listing=_FACT_KEYS_SQL, dim_options=DIM_OPTIONS_SQL, fct_orders_products=FCT_ORDERS_PRODUCTS_SQL)
     parts = []
     for table, cols in NOT_NULL_KEYS.items():
         if table in tables:
@@ -551,7 +554,7 @@ def _suite_sql() -> str:
                 parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
                              f"'not_null' AS test, count(*) FILTER (WHERE {c} IS NULL) "
                              f"AS failures FROM ({tables[table]})")
-    for table, cols in UNIQUE_KEYS.items():
+    for table, cols in {**UNIQUE_KEYS, **UNIQUE_OPTION_KEYS}.items():
         for c in cols:
             parts.append(f"SELECT '{table}', '{c}', 'unique', count(*) FROM (SELECT {c} FROM "
                          f"({tables[table]}) WHERE {c} IS NOT NULL GROUP BY {c} "

@@ -28,6 +28,7 @@ DEPENDS_ON = {
     "dim_stores": ["shop_orders", "products"], "dim_vendor": ["products"],
     "dim_vendors": ["merchants"], "dim_websites": ["websites"],
     "dim_stock_locations": ["stock_locations"], "dim_dates": [], "dim_listing_events": [],
+    "dim_options": ["option_values", "option_types"],
     "fct_listing": ["listings", "products", "variants", "stock_items", "prices",
                     "listings_taxons", "taxons", "dim_product", "dim_variants", "dim_taxons",
                     "dim_stores", "dim_vendors", "dim_websites", "dim_stock_locations",

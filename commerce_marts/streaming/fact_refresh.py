@@ -4,7 +4,8 @@ Listing versions land as Parquet files (one drop per extraction day, in time
 order). A Structured Streaming query picks up new files and hands each
 micro-batch to :func:`load_cycles`: the batch's extraction days are applied as
 ordered incremental cycles in one vectorised pass, exactly as if every day had
-been its own batch. Other tables are read as they stand at each batch, and
+been its own batch. A day may also arrive in parts: until rows of a later day are loaded, its
+rows are compared with the fact as it was before the day. Other tables are read as they stand at each batch, and
 the lookup dimensions are refreshed inside the batch.
 
 Progress lives in the stream checkpoint; each batch's fact upsert is staged

@@ -2,20 +2,22 @@
 
 Each micro-batch (``foreachBatch``, one at a time):
 
-1. finds the (store, day) groups the batch can change: those of its new
-   versions and those of the stored versions they replace;
+1. finds the days the batch can change, those of its new versions and those of the stored
+   versions they replace, and stores them: once the states are merged, they no longer tell;
 2. merges the batch into the per-order state table (newest extraction wins,
    so older or repeated versions change nothing);
-3. recomputes the totals of the touched days from the state table and
-   overwrites just those day partitions of the totals table.
+3. recomputes the totals of the touched days from the state table and replaces
+   just those day partitions of the totals table, also with nothing.
 
-Every step is idempotent, so a batch replayed after a restart leaves the
-tables as they were; progress is kept in the stream checkpoint and the
+A batch that is replayed after a stop goes on from the days it stored, and every later step gives
+the same result again. Progress is kept in the stream checkpoint and the
 per-order state in a table under the same shared folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,28 +25,30 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans.orders import order_totals_by_store_day
 from ..sources.readers import read_table, table_exists
 from ..sources.schemas import SHOP_ORDERS
-from ..sources.sinks import upsert_latest
+from ..sources.sinks import marker_exists, partition_filter, replace_partitions, upsert_latest
+
+
+def touched_days(spark: SparkSession, batch: DataFrame, state: str, path: str) -> list[dt.date | None]:
+    """Days whose totals the batch can change, as first found: bounded by the number of calendar days."""
+    if not marker_exists(spark, f"{path}/_SUCCESS"):
+        days = batch.select(F.to_date("created_at").alias("day"))
+        if table_exists(spark, state):
+            stored = read_table(spark, state).select("id", F.col("created_at_day").alias("day"))
+            days = days.union(stored.join(batch.select("id").distinct(), "id", "left_semi").select("day"))
+        days.distinct().write.mode("overwrite").parquet(path)
+    return [r[0] for r in spark.read.parquet(path).collect()]
 
 
 def apply_order_batch(spark: SparkSession, batch: DataFrame, state: str, totals: str,
                       batch_id: str) -> None:
-    day = F.to_date("created_at")
-    days = batch.select(day.alias("day"))
-    if table_exists(spark, state):
-        stored = read_table(spark, state).select("id", F.col("created_at_day").alias("day"))
-        days = days.union(stored.join(batch.select("id").distinct(), "id", "left_semi")
-                          .select("day"))
-    touched = [r[0] for r in days.distinct().collect()]
+    touched = touched_days(spark, batch, state, f"{totals}__touched/{batch_id}")
+    if not touched:
+        return
     upsert_latest(spark, batch, state, "id", "_airbyte_extracted_at", f"{state}__staging",
-                  "created_at_day", day, batch_id=batch_id)
-    current = read_table(spark, state)
-    non_null = [d for d in touched if d is not None]
-    keep = F.col("created_at_day").isin(non_null) if non_null else F.lit(False)
-    if any(d is None for d in touched):
-        keep = keep | F.col("created_at_day").isNull()
-    fresh = order_totals_by_store_day(current.where(keep))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(totals))
+                  "created_at_day", F.to_date("created_at"), batch_id=batch_id)
+    current = read_table(spark, state).where(partition_filter("created_at_day", touched))
+    replace_partitions(spark, order_totals_by_store_day(current), touched, totals, "day", "store_id",
+                       f"{totals}__staging/{batch_id}")
 
 
 def start_order_totals(spark: SparkSession, landing_dir: str, warehouse: str,

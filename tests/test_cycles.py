@@ -79,6 +79,22 @@ def test_cycles_in_one_pass_equal_day_by_day_loads(spark):
     assert _rows(read_fact(spark, one_pass)) == _rows(read_fact(spark, day_by_day))
 
 
+def test_days_that_arrive_in_parts_equal_whole_days(spark, monkeypatch):
+    monkeypatch.setattr(listing_fact, "BATCHES_PER_GENERATION", 2)
+    src = _sources(spark)
+    listings = src["listings"].withColumn("_day", F.dayofmonth("_airbyte_extracted_at"))
+    as_of = dt.datetime(2024, 2, 1)
+    whole = tempfile.mkdtemp(prefix="cycles-") + "/fact"
+    load_cycles(spark, src, whole, listings, as_of, cycle_col="_day")
+
+    parts = tempfile.mkdtemp(prefix="cycles-") + "/fact"
+    cuts = [_t(1), _t(1, 3), _t(1, 5), _t(2, 3), _t(3, 3), _t(3, 4), _t(4, 3), _t(5)]
+    for start, end in zip(cuts, cuts[1:]):
+        part = listings.where((F.col("_airbyte_extracted_at") >= F.lit(start)) & (F.col("_airbyte_extracted_at") < F.lit(end)))
+        load_cycles(spark, src, parts, part, as_of, cycle_col="_day")
+    assert _rows(read_fact(spark, parts)) == _rows(read_fact(spark, whole))
+
+
 def test_rerun_adds_nothing(spark):
     src = _sources(spark)
     target = tempfile.mkdtemp(prefix="cycles-") + "/fact"
