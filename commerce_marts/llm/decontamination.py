@@ -43,7 +43,7 @@ def marked_words(text: Column) -> Column:
     text = F.regexp_replace(text, r"(?<=\p{N}),(?=\p{N}{3}(?!\p{N}))", "")
     text = F.regexp_replace(text, r"(?<=\p{N})[.,:/'\u00A0\u2019\u202F](?=\p{N})", JOINT)
     text = F.regexp_replace(
-        text, rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))", NAME)
+        text, rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}-])(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))", NAME)
     text = F.regexp_replace(text, rf"(?: {NAME}|-(?=\p{{Lu}}))(?<={NAME}[\p{{L}}-]{{1,40}}(?: {NAME}|-))", JOINT)
     text = F.regexp_replace(text, rf"(?=\p{{N}})(?<![\p{{L}}\p{{N}}{JOINT}])", NUMBER)
     text = F.regexp_replace(text, rf"(?i)({NUMBER}[\p{{N}}{JOINT}]+ ?)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])",
@@ -64,7 +64,7 @@ def with_windows(texts: DataFrame) -> DataFrame:
         return hashed.bitwiseAND(F.lit(-2)).bitwiseOR(plain)
 
     def joined(left: str, right: str, ahead: int) -> Column:
-        n = F.greatest(F.size(left) - ahead, F.lit(0))
+        n = F.greatest(F.size(right) - ahead, F.lit(0))
         return F.zip_with(F.slice(left, 1, n), F.slice(right, ahead + 1, n), lambda x, y: marked(
             F.xxhash64(x, y), x.bitwiseOR(y).bitwiseAND(F.lit(1))))
 

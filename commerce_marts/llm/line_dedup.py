@@ -24,14 +24,13 @@ def line_keys(text: Column) -> Column:
 
 
 def drop_site_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text",
-                          max_ratio: float = 0.1, min_pages: int = 2,
+                          max_ratio: float = 0.1, min_pages: int = 3,
                           counted: DataFrame | None = None) -> DataFrame:
     """Remove lines found on more than ``max_ratio`` of their site's pages.
 
-    A page counts once for each different line it holds, and pages of a site with the
-    same lines count as one: a page found at two addresses does not make its own text
-    boilerplate. A line must also stand on ``min_pages`` pages, since on a small site
-    one page exceeds any ratio. Blank lines stay. Returns ``docs`` with the same columns and rows, only
+    A page counts once for each different line it holds, and every page counts for its site, so an
+    error page behind many addresses goes. A line must also stand on ``min_pages`` pages: on a small site one
+    page, or one found at two addresses, exceeds any ratio. Blank lines stay. Returns ``docs`` with the same columns and rows, only
     ``text_col`` shortened; a NULL text stays NULL, and pages without a site form one.
     ``counted`` are the pages that lines are counted on, if not all of ``docs``.
 
@@ -43,7 +42,7 @@ def drop_site_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text"
     blank = F.xxhash64(F.lit(""))
     pages = (docs if counted is None else counted).select(
         F.col(site_col).alias("site"),
-        F.array_distinct(line_keys(text_or_empty(text_col))).alias("lines")).distinct()
+        F.array_distinct(line_keys(text_or_empty(text_col))).alias("lines"))
     seen = pages.select("site", F.explode_outer("lines").alias("line")) \
         .where(F.col("line") != blank) \
         .groupBy("site", "line").agg(F.count("*").alias("pages_with_line")) \
@@ -71,7 +70,7 @@ def with_sketch(texts: DataFrame, text_col: str) -> DataFrame:
     is computed once. A shorter text counts as one window; one without words has no sketch.
     """
     def joined(left: str, right: str, ahead: int) -> Column:
-        n = F.greatest(F.size(left) - ahead, F.lit(0))
+        n = F.greatest(F.size(right) - ahead, F.lit(0))
         return F.zip_with(F.slice(left, 1, n), F.slice(right, ahead + 1, n), lambda x, y: F.xxhash64(x, y))
 
     return texts.withColumn("one", F.transform(

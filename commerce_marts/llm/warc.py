@@ -49,6 +49,12 @@ def record(page_id: int, url: str | None, payload: bytes, digest: bytes, refers_
     return packer.compress("\r\n".join(fields).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system named: a path without one is on Hadoop's default, not on a worker's own disk."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder: local, HDFS or an object store."""
     return fs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder.removeprefix("file:"))
@@ -61,6 +67,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     attempt of a task writes a file of a new name. Only those named by successful tasks
     are in the result, so a repeated or lost task leaves no record twice.
     """
+    folder = qualified(pages.sparkSession, folder)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
         store.create_dir(root, recursive=True)
@@ -145,6 +153,8 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = 8 << 20)
     cannot hold the magic bytes unpacked, as these are not valid UTF-8; archives packed
     inside archives are not supported. Empty files have no records.
     """
+    folder = qualified(archives.sparkSession, folder)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_store(folder)
         schema = pa.schema([(name, pa.binary() if name == "payload" else pa.string())
