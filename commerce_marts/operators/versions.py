@@ -112,3 +112,25 @@ def scd2_history(df: DataFrame, key: str, tracked: list[str], order: list[str],
     out = out.withColumn("valid_to", valid_to)
     return out.select(key, *tracked, F.col(valid_from).alias("valid_from"), "valid_to",
                       F.col("valid_to").isNull().alias("is_current"))
+
+
+def as_of(rows: DataFrame, versions: DataFrame, key: str, ts: str, start: str) -> DataFrame:
+    """Add ``version``, a struct of the ``versions`` row that was valid for each row's ``key`` at its time ``ts``.
+
+    That is the one with the latest ``start`` up to then; before the first, and for rows without a key or time, it is NULL.
+    Both tables are put in one order per key, in two levels so that a key with a large share of the rows is spread
+    over its days: within a day the last version carries on, and one summary per day carries it to the next.
+    """
+    version = F.struct(*[F.col(f"`{c}`") for c in versions.columns])
+    row = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
+    told = versions.select(F.col(key).alias("_key"), F.col(start).alias("_at"), version.alias("_version"))
+    asked = rows.select(F.col(key).alias("_key"), F.col(ts).alias("_at"), row.alias("_row"))
+    line = told.unionByName(asked, allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+    so_far = Window.partitionBy("_key", "_day").orderBy("_at", F.col("_row").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = line.groupBy("_key", "_day").agg(F.max_by("_version", F.when(F.col("_version").isNotNull(), F.col("_at"))).alias("_last")) \
+        .select(F.col("_key").alias("_of"), F.col("_day").alias("_on"), F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    placed = line.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far)).where("_row IS NOT NULL") \
+        .join(days, (F.col("_key") == F.col("_of")) & (F.col("_day") == F.col("_on")), "left")
+    return placed.select("_row.*", F.coalesce("_version", "_carried").alias("version"))
