@@ -59,7 +59,10 @@ COLUMNS = {
 
 #: Meanings that differ in one table.
 SPECIAL = {("fct_listing", "is_active"): "Both approved and published.",
-           ("dim_dates", "date_nk"): "The day as a number, year first."}
+           ("dim_dates", "date_nk"): "The day as a number, year first.",
+           ("dim_vendors", "vendor_id"): "Source id of the merchant.",
+           ("dim_listing_events", "id"): "Number of the kind of change.",
+           ("dim_listing_events", "event_id"): "Key by which the listing fact names the kind of change."}
 
 #: Other columns, by the end of the name; here {} is what stands before it.
 ENDS = {"_sk": "Warehouse key of the {}.", "_nk": "Source id of the {}.", "_id": "Source id of the {}.",

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from ..functions.dates import date_spine
 from ..operators.changes import EVENT_ACTIONS, EVENT_TYPES
-from ..sources.readers import schema_problems, table_path
-from ..sources.schemas import ID_COLUMNS, RAW_TABLES
+from ..sources.readers import read_source, schema_problems, table_path
+from ..sources.schemas import ID_COLUMNS, OPTION_TYPES, OPTION_VALUES, RAW_TABLES
 from .common import extraction_as_of, open_sources
 from .dimensions import (dim_dates_frame,
                          dim_listing_events_frame, dim_options_frame, dim_product_frame, dim_stock_locations_frame,
@@ -183,7 +183,9 @@ def dimension_frames(spark: SparkSession, src) -> dict[str, DataFrame]:
         "dim_stock_locations": dim_stock_locations_frame(src["stock_locations"]),
         "dim_dates": dim_dates_frame(spark, as_of),
         "dim_listing_events": dim_listing_events_frame(spark),
-        "dim_options": dim_options_frame(src["option_values"], src["option_types"]),
+        "dim_options": dim_options_frame(
+            read_source(spark, src.source_dir, "option_values", OPTION_VALUES),
+            read_source(spark, src.source_dir, "option_types", OPTION_TYPES)),
     }
 
 
