@@ -89,8 +89,8 @@ def daily_volume_anomalies(spark: SparkSession, source_dir: str, lookback_days:
         series.append(days.join(counts, "day", "left").select(
             F.lit(name).alias("source"), "day",
             F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
-    daily = series[0]
-    for s in series[1:]:
+    daily = spark.createDataFrame([], "source string, day date, row_count long")
+    for s in series:
         daily = daily.unionByName(s)
     w = Window.partitionBy("source").orderBy("day").rowsBetween(-lookback_days, -1)
     stats = daily.select("*", F.avg("row_count").over(w).alias("baseline_mean"),
