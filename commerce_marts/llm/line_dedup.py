@@ -78,7 +78,7 @@ def with_sketch(texts: DataFrame, text_col: str) -> DataFrame:
         .withColumn("two", joined("one", "one", 1)) \
         .withColumn("four", joined("two", "two", 2)) \
         .withColumn("five", joined("four", "one", WINDOW - 1)) \
-        .withColumn("sketch", F.when(F.size("one") >= WINDOW, F.slice(F.array_sort(F.array_distinct("five")), 1, SKETCH))
+        .withColumn("sketch", F.when(F.size("one") >= WINDOW, F.slice(F.sort_array(F.array_distinct("five")), 1, SKETCH))
                     .when(F.size("one") > 0, F.array(F.xxhash64("one")))) \
         .drop("one", "two", "four", "five")
 
@@ -90,15 +90,16 @@ def further_copies(docs: DataFrame, site_col: str, id_col: str = "doc_id", text_
     hash, and both sketches estimate how many of their windows are equal; from ``COPY_SIMILARITY`` on the page is a copy.
     Pages without words are no copies, and neither are rows without an id.
     """
+    # Filtered once stored: a filter on sketches would compute each of them twice.
     pages = stored(with_sketch(docs.select(F.col(site_col).alias("site"), F.col(id_col).alias("id"), F.col(text_col)), text_col)
-                   .where("id IS NOT NULL AND sketch IS NOT NULL").select("site", "id", "sketch"), "page_sketches")
+                   .select("site", "id", "sketch"), "page_sketches").where("id IS NOT NULL AND sketch IS NOT NULL")
     keys = pages.select(F.xxhash64("site").alias("site"), "id", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
     firsts = stored(keys.groupBy("site", "key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                     .where("first < last").drop("last"), "first_pages")
     pairs = keys.join(firsts, ["site", "key"]).where("first < id").select("id", "first").distinct()
     met = pairs.join(pages.select("id", "sketch"), "id") \
         .join(pages.select(F.col("id").alias("first"), F.col("sketch").alias("first_sketch")), "first")
-    least = F.slice(F.array_sort(F.array_union("sketch", "first_sketch")), 1, SKETCH)
+    least = F.slice(F.sort_array(F.array_union("sketch", "first_sketch")), 1, SKETCH)
     shared = F.array_intersect(F.array_intersect(least, "sketch"), "first_sketch")
     return met.where(F.size(shared) >= COPY_SIMILARITY * F.size(least)).select("id").distinct()
 
