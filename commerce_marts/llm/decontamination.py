@@ -124,7 +124,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     copy). NULL and empty texts match nothing. Items shorter than a window match only a
     document that consists of the same words. Repeated ids are read as one.
 
-    Texts are read once: a matching window brings its values along.
+    Texts are read once: a window brings its values along, and not the words of its document, of which
+    a long document with many matches would hold as many copies.
     """
     items = stored(with_windows(benchmark.select(
         F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))).where("size(windows) > 0")
@@ -132,10 +133,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     windows = stored(items.select("item", F.size("windows").alias("n_windows"),
                                   F.posexplode_outer("windows").alias("at", "window")), "benchmark_windows")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    hits = with_windows(texts).select("id", "words", F.posexplode_outer("windows").alias("pos", "window")) \
+    spots = F.transform("windows", lambda window, pos: F.struct(
+        pos.alias("pos"), window.alias("window"), slot_values(pos).alias("found")))
+    hits = with_windows(texts).select("id", F.explode_outer(spots).alias("spot")).select("id", "spot.*") \
         .join(windows, "window") \
         .select("id", "item", "n_windows", F.struct(
-            "at", (F.col("pos") - F.col("at")).alias("diagonal"), slot_values(F.col("pos")).alias("found")).alias("hit"))
+            "at", (F.col("pos") - F.col("at")).alias("diagonal"), "found").alias("hit"))
     enough = F.col("n_windows") * min_share
     # All windows of an item together, wherever they stand, bound what one alignment holds.
     shared = stored(hits.groupBy("id", "item", "n_windows").agg(F.collect_set("hit").alias("hits"))

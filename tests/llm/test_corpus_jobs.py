@@ -172,6 +172,19 @@ def test_tables_of_numbers_match_by_their_values(spark):
     assert {r["id"] for r in find_leaks(docs, items).collect()} == {2, 3}
 
 
+def many_items_in_one_text(spark, copies):
+    """Made-up items, and one document that holds all of them ``copies`` times."""
+    asked = [f"{words(i, 30, 5000)} {i} km" for i in range(250)]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    return items, spark.createDataFrame([(1, " ".join(asked * copies), "a"), (2, words(-1, 50), "a")], DOCS)
+
+
+def test_long_document_with_all_items(spark):
+    items, docs = many_items_in_one_text(spark, copies=8)
+    found = find_leaks(docs, items).collect()
+    assert sorted((r["id"], r["item"], r["share"], r["same_values"]) for r in found) == [(1, i, 1.0, True) for i in range(250)]
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     dice = random.Random(2)
     long = "é" * 700
