@@ -317,6 +317,12 @@ def test_pipeline_stages_keep_their_columns(spark, sf001):
         assert 0.8 * before < kept.count() <= before, name
 
 
+def test_pipeline_drops_a_long_document_with_all_items(spark, tmp_path):
+    items, docs = many_items_in_one_text(spark, copies=6)
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [2]
+
+
 def test_pipeline_keeps_one_of_a_widely_copied_text(spark):
     copied = "\n".join(words(1000 + i, 12) for i in range(40))
     rows = [(i, "menu of the site\n" + words(i, 200), "en", "a", 0) for i in range(40)]
