@@ -24,8 +24,10 @@ from .tables import read_corpus, stored
 WORD_START = re.compile(r"(?<=[\w!-~])(?= [\w!-~])")
 #: Pieces that can stand beside each other in one string, since both tokenizers cut between them.
 PLAIN_PIECE = re.compile(r" [\w!-~](?:[\w\s!-~]*[\w!-~])?")
-#: Pieces of text whose alignment is kept; beyond it a task starts afresh.
-KEPT_PIECES = 1_000_000
+#: Pieces of text whose alignment is kept; beyond it a task forgets those that did not come again.
+KEPT_PIECES = 500_000
+#: New pieces that are aligned in one string; the tokenizers need far more memory for it than its result.
+JOINED_PIECES = 5_000
 #: Texts that are aligned at a time.
 TEXTS = 500
 
@@ -84,13 +86,22 @@ class PieceAligner:
                              for i, p in enumerate(pieces)]
         # If a piece can reach over a space between words, texts are aligned whole.
         self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers: dict[str, int] = {}  # in ascending order
         self.groups: list[str | None] = []  # None: a tokenizer does not give the piece back
         self.sizes = np.zeros((0, 4), np.int64)  # tokens of both, groups, links
         self.pairs = np.zeros(0, np.int64)  # links of all pieces, one piece after another
+        self.uses = np.zeros(0, np.int64)
+
+    def forget(self) -> None:
+        """Keep the pieces that came again, or none if those are too many as well."""
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > KEPT_PIECES // 2:
+            kept = kept[:0]
+        links, names = self.sizes[:, 3], list(self.numbers)
+        self.pairs = self.pairs[spread((np.cumsum(links) - links)[kept], links[kept])]
+        self.numbers = {names[n]: i for i, n in enumerate(kept.tolist())}
+        self.groups = [self.groups[n] for n in kept.tolist()]
+        self.sizes, self.uses = self.sizes[kept], np.ones(len(kept), np.int64)
 
     def pieces(self, text: str) -> list[str]:
         """A text with the space before it, cut where both tokenizers do."""
@@ -100,8 +111,9 @@ class PieceAligner:
         """Align pieces that were not seen before: plain ones in one string, all others each for itself."""
         plain = [p for p in pieces if self.by_word and PLAIN_PIECE.fullmatch(p)]
         known = set(plain)
-        for part in [plain, *([p] for p in pieces if p not in known)]:
-            if part and not self._learn_joined(part):
+        joined = (plain[i:i + JOINED_PIECES] for i in range(0, len(plain), JOINED_PIECES))
+        for part in [*joined, *([p] for p in pieces if p not in known)]:
+            if not self._learn_joined(part):
                 for piece in part:
                     if len(part) == 1 or not self._learn_joined([piece]):
                         self._keep([piece], [None], np.zeros((1, 4), np.int64), np.zeros(0, np.int64))
@@ -168,6 +180,9 @@ class PieceAligner:
             owners.append(len(found) if usable else 0)
         text = np.repeat(np.arange(len(texts)), owners)
         used = np.array(numbers, np.int64)
+        uses = np.bincount(used, minlength=len(self.groups))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
         sizes = np.zeros((len(texts), 4), np.int64)
         np.add.at(sizes, text, self.sizes[used])
         links = self.sizes[:, 3]

@@ -9,7 +9,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from commerce_marts.llm.token_alignment import byte_level_alphabet, document_alignment
+from commerce_marts.llm import token_alignment
+from commerce_marts.llm.token_alignment import PieceAligner, byte_level_alphabet, document_alignment
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="needs the folder of public tokenizers in TOKENIZER_DIR")
@@ -72,3 +73,19 @@ def test_alignment_equals_a_plain_walk(spark, tmp_path):
 def test_no_texts(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert document_alignment(spark, str(tmp_path)).count() == 0
+
+
+def test_recurring_pieces_outlast_rare_ones(monkeypatch):
+    files = [open(f"{FOLDER}/{name}", "rb").read() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    usual = "these words come again and again"
+    batches = [[usual, None, " ".join(f"rare{i}x{j}" for j in range(40)), usual + " é\n"] for i in range(12)]
+    whole = [PieceAligner(*files).align(texts) for texts in batches]
+    monkeypatch.setattr(token_alignment, "KEPT_PIECES", 100)
+    monkeypatch.setattr(token_alignment, "JOINED_PIECES", 7)
+    aligner = PieceAligner(*files)
+    for texts, expected_parts in zip(batches, whole):
+        for got, wanted in zip(aligner.align(texts), expected_parts):
+            assert list(map(str, got)) == list(map(str, wanted))
+        assert len(aligner.numbers) == len(aligner.groups) <= 160
+    aligner.forget()
+    assert " again" in aligner.numbers and " rare0x0" not in aligner.numbers
