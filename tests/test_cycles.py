@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.plans import listing_fact
 from commerce_marts.plans.listing_fact import (FACT_COLUMNS, build_cycles, load_cycles, newer_than, read_fact,
-                                               replace_fact)
+                                               replace_fact, with_surrogate_keys)
 from commerce_marts.sources import schemas as S
 from commerce_marts.sources.readers import Sources, folder_names, read_source
 
@@ -185,3 +185,14 @@ def test_mark_reaches_the_scan(spark):
     listings = read_source(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "listings")
     plan = newer_than(listings, dt.datetime(2025, 1, 1))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(updated_at,2025-01-01T00:00" in plan
+
+
+def test_fact_rows_are_moved_before_their_keys_are_hashed(spark):
+    kinds = {c: "long" for c in FACT_COLUMNS} | {"created_at": "timestamp_ntz", "updated_at": "timestamp_ntz",
+                                                 "event_type": "string", "event_action": "string", "_has_product": "boolean"}
+    facts = spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in kinds.items()))
+    ids = spark.createDataFrame([(1,)], "id long")
+    keyed = with_surrogate_keys(spark, facts, {t: ids for t in ("merchants", "websites", "stock_locations")},
+                                dt.datetime(2025, 1, 1), laid_out=True)
+    above, below = keyed._jdf.queryExecution().analyzed().toString().split("RepartitionByExpression")
+    assert "listing_sk#" in above and "_sk#" not in below

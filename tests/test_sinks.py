@@ -22,6 +22,16 @@ def test_upsert_appends_new_columns_and_keeps_other_days(spark):
     assert rows == {1: (5, None), 2: (7, "new"), 3: (8, "x")}
 
 
+def test_upsert_merges_only_days_that_the_table_has(spark):
+    target = tempfile.mkdtemp(prefix="sink-") + "/t"
+    for batch, rows in (("a", [(1, D1), (2, D1), (3, None)]), ("b", [(2, D1), (4, D2), (5, D2), (3, None), (6, None)])):
+        upsert_partitioned(spark, spark.createDataFrame([(*r, batch) for r in rows], "k long, ts timestamp_ntz, batch string"),
+                           target, ["k", "ts"], "ts", target + "__s", ["k"], batch)
+    rows = {r.k: r.batch for r in read_table(spark, target).collect()}
+    assert rows == {1: "a", 2: "b", 3: "b", 4: "b", 5: "b", 6: "b"} and read_table(spark, target).count() == 6
+    assert {r.k for r in spark.read.parquet(f"{target}__s/b/merged").collect()} == {1, 2, 3, 6}
+
+
 def test_latest_upsert_ignores_older_and_repeated_batches(spark):
     target = tempfile.mkdtemp(prefix="sink-") + "/t"
     new = spark.createDataFrame([(1, D2, "new")], "id long, v timestamp_ntz, s string")
