@@ -69,6 +69,27 @@ def test_scd2_matches_brute_force(spark, rows):
     assert got == want
 
 
+def test_history_moves_its_rows_once(spark):
+    versions = spark.range(100).selectExpr("id % 9 as id", "id % 4 as v", "cast(date_add(date'2024-01-01', int(id)) as timestamp_ntz) as ts")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = scd2_history(versions, "id", ["v"], ["ts"], "ts")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    # The rows by key and day, and one summary per key and day by its key; so small, it comes back by broadcast.
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert len(moves) == 2
+
+
+def test_history_with_null_keys_and_times(spark):
+    rows = [(None, 1, None), (None, 2, T0), (None, 2, T0 + dt.timedelta(days=2)), (None, 3, T0 + dt.timedelta(days=3)), (5, 1, T0)]
+    got = {(r.id, r.v, r.valid_from, r.valid_to) for r in scd2_history(
+        spark.createDataFrame(rows, "id long, v long, ts timestamp_ntz"), "id", ["v"], ["ts"], "ts").collect()}
+    assert got == {(None, 1, None, T0), (None, 2, T0, T0 + dt.timedelta(days=3)), (None, 3, T0 + dt.timedelta(days=3), None),
+                   (5, 1, T0, None)}
+
+
 def test_input_order_does_not_change_the_fact(spark, sf001):
     from commerce_marts.plans.common import open_sources
     from commerce_marts.plans.listing_fact import first_load_rows
