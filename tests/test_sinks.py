@@ -2,9 +2,10 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from commerce_marts.sources.readers import read_table
-from commerce_marts.sources.sinks import upsert_latest, upsert_partitioned, write_partitioned
+from commerce_marts.sources.sinks import append_partitioned, upsert_latest, upsert_partitioned, write_partitioned
 from pyspark.sql import functions as F
 
 D1, D2 = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 2, 10)
@@ -32,6 +33,16 @@ def test_upsert_merges_only_days_that_the_table_has(spark):
     assert {r.k for r in spark.read.parquet(f"{target}__s/b/merged").collect()} == {1, 2, 3, 6}
 
 
+def test_appended_batch_is_written_once(spark):
+    target = tempfile.mkdtemp(prefix="sink-") + "/t"
+    for batch in ("a", "b"):
+        rows = spark.createDataFrame([(1, D1, batch), (2, D2, batch), (3, None, batch)], "k long, ts timestamp_ntz, batch string")
+        append_partitioned(spark, rows, target, "ts", target + "__s", ["k"], batch, noted=["k"])
+    assert sorted((r.k, r.batch) for r in read_table(spark, target).collect()) == [(k, b) for k in (1, 2, 3) for b in "ab"]
+    # Beside the stored rows, the stage holds only what is noted of the batch.
+    assert {tuple(spark.read.parquet(str(f.parent)).columns) for f in Path(target + "__s").rglob("*.parquet")} == {("k",)}
+
+
 def test_latest_upsert_ignores_older_and_repeated_batches(spark):
     target = tempfile.mkdtemp(prefix="sink-") + "/t"
     new = spark.createDataFrame([(1, D2, "new")], "id long, v timestamp_ntz, s string")
