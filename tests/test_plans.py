@@ -69,3 +69,15 @@ def test_filters_and_columns_reach_the_scan(spark):
         spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     order_scan = [line for line in _plan(counts).split("\n") if "FileScan parquet" in line]
     assert order_scan and all("email" not in s and "number" not in s for s in order_scan)
+
+
+def test_reconciliation_moves_each_row_once(spark):
+    from commerce_marts.plans.quality import reconcile
+    columns = "k long, v string"
+    full = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "c"), (4, "d")], columns)
+    incremental = spark.createDataFrame([(1, "a"), (2, None), (None, "c"), (None, "c"), (5, None)], columns)
+    differences = reconcile(full, incremental, ["k", "v"])
+    assert {tuple(r) for r in differences.collect()} == {
+        ("full_only", 1, "a", 1), ("full_only", 4, "d", 1),
+        ("incremental_only", None, "c", 1), ("incremental_only", 5, None, 1)}
+    assert _plan(differences).split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
