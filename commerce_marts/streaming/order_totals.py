@@ -45,7 +45,7 @@ def apply_order_batch(spark: SparkSession, batch: DataFrame, state: str, totals:
     if not touched:
         return
     upsert_latest(spark, batch, state, "id", "_airbyte_extracted_at", f"{state}__staging",
-                  "created_at_day", F.to_date("created_at"), batch_id=batch_id)
+                  "created_at_day", F.to_date("created_at"), batch_id=batch_id, parts=touched)
     current = read_table(spark, state).where(partition_filter("created_at_day", touched))
     replace_partitions(spark, order_totals_by_store_day(current), touched, totals, "day", "store_id",
                        f"{totals}__staging/{batch_id}")

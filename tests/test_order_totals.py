@@ -51,3 +51,20 @@ def test_a_replay_after_a_stop_corrects_the_old_day(spark, monkeypatch):
     monkeypatch.setattr(order_totals, "replace_partitions", replace)
     apply_order_batch(spark, moved, f"{root}/state", f"{root}/totals", "b")
     assert _stored(spark, root) == {(7, 1): 1, (7, 3): 1}
+
+
+def test_a_batch_is_not_read_again_to_find_its_days(spark):
+    root = tempfile.mkdtemp(prefix="totals-")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(tables):
+        for table in tables:
+            read.add(table.num_rows)
+            yield table
+    apply_order_batch(spark, _orders(spark, (1, 7, 1, 0), (2, 7, 2, 0)), f"{root}/state", f"{root}/totals", "a")
+    # The later version of order 1 counts, and the day of the earlier one stays empty.
+    moved = _orders(spark, (1, 7, 4, 1), (1, 7, 3, 2)).mapInArrow(counted, SHOP_ORDERS)
+    apply_order_batch(spark, moved, f"{root}/state", f"{root}/totals", "b")
+    assert _stored(spark, root) == {(7, 2): 1, (7, 3): 1}
+    # For its days, for the orders it replaces, and to merge it.
+    assert read.value == 3 * 2
